@@ -9,7 +9,7 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.functions.codes import code, is_yes, not_voided, ucode
@@ -18,25 +18,35 @@ from wholesail.sources.tables import Tables
 CATALOG_FALLBACK_LIST = "P1"
 
 
+def _route_store() -> Column:
+    best = F.array_min(F.transform(
+        F.filter("routes", lambda r: r["store"].isNotNull()),
+        lambda r: F.struct(r["route_id"].alias("route_id"), F.trim(r["store"]).alias("store"))))
+    return best["store"]
+
+
+def _route_portfolio() -> Column:
+    lowest = F.array_min(F.transform("routes", lambda r: r["route_id"]))
+    return F.array_min(F.transform(
+        F.filter("routes", lambda r: (r["route_id"] == lowest) & r["portfolio_id"].isNotNull()),
+        lambda r: r["portfolio_id"]))
+
+
 def resolve_store(customers: DataFrame) -> DataFrame:
     """Store of the customer's lowest-numbered route that has a store.
 
     Among entries of that route the smallest trimmed store code wins; NULL
     when no route entry carries a store. One row per (company, customer_id).
     """
-    best = F.array_min(F.transform(
-        F.filter("routes", lambda r: r["store"].isNotNull()),
-        lambda r: F.struct(r["route_id"].alias("route_id"), F.trim(r["store"]).alias("store"))))
-    return customers.select("company", "customer_id", best["store"].alias("store"))
+    return customers.select("company", "customer_id", _route_store().alias("store"))
 
 
 def resolve_portfolio(customers: DataFrame) -> DataFrame:
-    """Portfolio of the customer's lowest-numbered route (NULL = no restriction)."""
-    lowest = F.array_min(F.transform("routes", lambda r: r["route_id"]))
-    portfolio = F.array_min(F.transform(
-        F.filter("routes", lambda r: (r["route_id"] == lowest) & r["portfolio_id"].isNotNull()),
-        lambda r: r["portfolio_id"]))
-    return customers.select("company", "customer_id", portfolio.alias("portfolio_id"))
+    """Portfolio of the customer's lowest-numbered route (NULL = no restriction).
+
+    When that route appears more than once, the smallest non-NULL portfolio.
+    """
+    return customers.select("company", "customer_id", _route_portfolio().alias("portfolio_id"))
 
 
 def _company_lists(companies: DataFrame) -> DataFrame:
@@ -49,52 +59,60 @@ def _company_lists(companies: DataFrame) -> DataFrame:
                     F.col("pl.active").alias("list_active")))
 
 
-def resolve_price_list(customers: DataFrame, companies: DataFrame,
-                       fallback: str = CATALOG_FALLBACK_LIST) -> DataFrame:
-    """Price list per customer under the 'catalog' and 'history' rules.
+def _list_columns(customers: DataFrame, companies: DataFrame, fallback: str) -> DataFrame:
+    """Adds ``catalog_list`` and ``history_list`` to each customer row.
 
-    catalog: the customer's list when it names an active list of its company,
-    else ``fallback``. history: for an active customer, the alternate list when
-    it names a list of the company whose status is active or unset, else the
-    company's base list. Company settings are two rows, so they are broadcast.
+    Company settings are two rows, so the joins are broadcast and the
+    customer rows are never shuffled.
     """
-    lists = F.broadcast(_company_lists(companies).dropDuplicates(["company", "list_key"]))
+    lists = _company_lists(companies).dropDuplicates(["company", "list_key"])
+    cat = F.broadcast(lists.where(F.col("list_active") == 1)
+                      .select("company", F.col("list_key").alias("cat_key"), F.col("list_code").alias("cat_code")))
+    hist = F.broadcast(lists.where(F.coalesce(F.col("list_active") == 1, F.lit(True)))
+                       .select("company", F.col("list_key").alias("hist_key"),
+                               F.col("list_code").alias("hist_code")))
     bases = F.broadcast(companies.select("company", "base_list").dropDuplicates(["company"]))
-    c = customers.select("company", "customer_id", "price_list", "alt_price_list", "active")
-    cat = (lists.where(F.col("list_active") == 1)
-           .select("company", F.col("list_key").alias("cat_key"), F.col("list_code").alias("cat_code")))
-    hist = (lists.where(F.coalesce(F.col("list_active") == 1, F.lit(True)))
-            .select("company", F.col("list_key").alias("hist_key"), F.col("list_code").alias("hist_code")))
-    joined = (c.withColumn("cat_key", ucode("price_list"))
+    joined = (customers.withColumn("cat_key", ucode("price_list"))
               .withColumn("hist_key", ucode("alt_price_list"))
               .join(cat, ["company", "cat_key"], "left")
               .join(hist, ["company", "hist_key"], "left")
               .join(bases, "company", "left"))
-    catalog = F.coalesce(F.col("cat_code"), F.lit(fallback))
     history = F.when(is_yes("active") & F.col("hist_code").isNotNull(), F.col("hist_code")) \
         .otherwise(F.col("base_list"))
-    return (joined.select("company", "customer_id",
-                          F.array(F.struct(F.lit("catalog").alias("rule"), catalog.alias("price_list")),
-                                  F.struct(F.lit("history").alias("rule"), history.alias("price_list")))
-                          .alias("r"))
+    return (joined.withColumn("catalog_list", F.coalesce(F.col("cat_code"), F.lit(fallback)))
+            .withColumn("history_list", history)
+            .drop("cat_key", "hist_key", "cat_code", "hist_code"))
+
+
+def resolve_price_list(customers: DataFrame, companies: DataFrame,
+                       fallback: str = CATALOG_FALLBACK_LIST) -> DataFrame:
+    """Price list per customer under the 'catalog' and 'history' rules.
+
+    catalog: the customer's list when it names an active list of its company,
+    else ``fallback``. history: for an active customer, the alternate list when
+    it names a list of the company whose status is active or unset, else the
+    company's base list. List codes compare trimmed and in any case.
+    """
+    rows = _list_columns(customers.select("company", "customer_id", "price_list", "alt_price_list", "active"),
+                         companies, fallback)
+    return (rows.select("company", "customer_id",
+                        F.array(F.struct(F.lit("catalog").alias("rule"), F.col("catalog_list").alias("price_list")),
+                                F.struct(F.lit("history").alias("rule"), F.col("history_list").alias("price_list")))
+                        .alias("r"))
             .select("company", "customer_id", F.inline("r")))
 
 
-def customer_lookup(t: Tables) -> DataFrame:
+def customer_lookup(t: Tables, fallback: str = CATALOG_FALLBACK_LIST) -> DataFrame:
     """Per customer: serving store, catalog and history lists and portfolio.
 
-    One narrow row per (company, customer_id), keyed by the trimmed id, that
-    request-level jobs join to instead of repeating the three lookups.
+    One narrow row per (company, customer_id), keyed by the trimmed id, built
+    in a single pass over the customers, that request-level jobs join to.
     """
     cust = t.unique_customers()
-    lists = (resolve_price_list(cust, t.companies)
-             .groupBy("company", "customer_id")
-             .agg(F.max(F.when(F.col("rule") == "catalog", F.col("price_list"))).alias("catalog_list"),
-                  F.max(F.when(F.col("rule") == "history", F.col("price_list"))).alias("history_list")))
-    return (resolve_store(cust).withColumnRenamed("store", "route_store")
-            .join(resolve_portfolio(cust), ["company", "customer_id"])
-            .join(lists, ["company", "customer_id"])
-            .withColumn("customer_key", code("customer_id")))
+    rows = _list_columns(cust, t.companies, fallback)
+    return rows.select("company", "customer_id", code("customer_id").alias("customer_key"),
+                       _route_store().alias("route_store"), _route_portfolio().alias("portfolio_id"),
+                       "catalog_list", "history_list")
 
 
 def identify_customers(calls: DataFrame, customers: DataFrame) -> DataFrame:

@@ -31,6 +31,20 @@ class Tables:
         self.spark = spark
         self.location = location
         self._overrides = dict(overrides or {})
+        self._derived: dict[str, DataFrame] = {}
+
+    def derived(self, name: str, build) -> DataFrame:
+        """A derived table computed once per bundle and stored in the work folder.
+
+        Jobs that read the same intermediate result from several branches
+        (hierarchy closure, customer lookups, catalogs) read it back from
+        storage instead of planning and computing its lineage once per branch.
+        """
+        if name not in self._derived:
+            from wholesail.session import new_output_dir
+            from wholesail.sources.sinks import write_and_reload
+            self._derived[name] = write_and_reload(self.spark, build(), new_output_dir(self.spark, name))
+        return self._derived[name]
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -43,6 +57,16 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, self.location, merged)
 
+    def closure(self) -> DataFrame:
+        """Ancestor closure of the hierarchy (stored once per bundle)."""
+        from wholesail.operators.promotions import hierarchy_ancestors
+        return self.derived("hierarchy_closure", lambda: hierarchy_ancestors(self.hierarchy_nodes))
+
+    def customer_lookup(self) -> DataFrame:
+        """Per-customer store, lists and portfolio (stored once per bundle)."""
+        from wholesail.operators.customers import customer_lookup
+        return self.derived("customer_lookup", lambda: customer_lookup(self))
+
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
