@@ -353,7 +353,7 @@ REPRICED_COLUMNS = ["cart_id", "line_id", "sku", "line_type", "qty", "unit_price
 
 
 def reprice(carts: DataFrame, cart_lines: DataFrame, promotions: DataFrame, eligible: DataFrame,
-            chosen: DataFrame | None = None) -> dict[str, DataFrame]:
+            chosen: DataFrame | None = None, store=None) -> dict[str, DataFrame]:
     """Reprices every ACTIVE cart from scratch; idempotent.
 
     Drops old BONUS lines, resets SALE discounts, applies the best discount
@@ -361,15 +361,20 @@ def reprice(carts: DataFrame, cart_lines: DataFrame, promotions: DataFrame, elig
     promo_id), a line whose choice is still eligible may use only that
     promotion. Returns ``lines`` (repriced lines of these carts), ``discounts``
     (best discount rows), ``bonuses`` (new BONUS lines) and ``ledger``.
+
+    ``store(name, df) -> df`` may persist the discount and bonus tables (for
+    example by writing and reading them back) so the three results that use
+    them do not each recompute eligibility and tier matching.
     """
+    store = store or (lambda name, df: df)
     active = carts.where(status_in("status", "ACTIVE")).select("cart_id", "company", "customer_id")
     lines = cart_lines.join(active.select("cart_id"), "cart_id", "left_semi")
     kept = lines.where(F.coalesce(ucode("line_type") != "BONUS", F.lit(True)))
     sale = (kept.where(ucode("line_type") == "SALE").join(active, "cart_id")
             .withColumn("sku_key", code("sku")))
     elig = eligible if chosen is None else _apply_choices(sale, promotions, eligible, chosen)
-    discounts = best_discounts(sale, promotions, elig)
-    bonuses = best_bonuses(sale, kept, promotions, elig)
+    discounts = store("discounts", best_discounts(sale, promotions, elig))
+    bonuses = store("bonuses", best_bonuses(sale, kept, promotions, elig))
     zero = F.lit(0).cast(MONEY)
     is_sale = ucode("line_type") == "SALE"
     repriced = (kept.join(discounts.select("cart_id", "line_id", F.col("amount").alias("d_amount"),

@@ -16,7 +16,7 @@ from wholesail.functions.codes import code, status_in, ucode
 from wholesail.operators import carts as T
 from wholesail.operators import catalog as K
 from wholesail.operators import promotions as P
-from wholesail.plans.promotion_jobs import REFERENCE_DATE, eligible_for, write_repricing
+from wholesail.plans.promotion_jobs import REFERENCE_DATE, storing, write_repricing
 from wholesail.session import new_output_dir
 from wholesail.sources.sinks import write_and_reload, write_snapshot
 from wholesail.sources.tables import Tables
@@ -101,7 +101,8 @@ def reprice_touched(t: Tables, lines: DataFrame, touched: DataFrame, job: str,
     owners = carts.where(status_in("status", "ACTIVE")).select("company", "customer_id")
     cust = t.unique_customers().join(owners, ["company", "customer_id"], "left_semi")
     elig = P.eligible_promotions(cust, t.promotions, t.closure(), REFERENCE_DATE)
-    result = P.reprice(carts, lines.join(touched, "cart_id", "left_semi"), t.promotions, elig, chosen)
+    result = P.reprice(carts, lines.join(touched, "cart_id", "left_semi"), t.promotions, elig, chosen,
+                       store=storing(t, f"{job}_rules"))
     return write_repricing(t.replace(cart_lines=lines), result, job)
 
 
@@ -148,9 +149,9 @@ def set_chosen_promotions(spark: SparkSession, location: str) -> DataFrame:
     calls = t.calls("CHOOSE_PROMO").unionByName(t.calls("CLEAR_PROMO"))
     res = T.final_choices(calls, t.carts)
     out = new_output_dir(spark, "set_chosen_promotions")
-    write_snapshot(res["outcomes"], f"{out}/outcomes")
+    outcomes = write_and_reload(spark, res["outcomes"], f"{out}/outcomes")
     choices = write_and_reload(spark, res["choices"], f"{out}/choices")
-    touched = res["outcomes"].where("found").select("cart_id").distinct()
+    touched = outcomes.where("found").select("cart_id").distinct()
     reprice_touched(t, t.unique_cart_lines(), touched, "set_chosen_promotions_repricing", choices)
     return choices
 
@@ -163,8 +164,9 @@ def apply_chosen_promotions(spark: SparkSession, location: str) -> DataFrame:
     lines = t.unique_cart_lines()
     owners = t.carts.where(status_in("status", "ACTIVE")).select("company", "customer_id")
     cust = t.unique_customers().join(owners, ["company", "customer_id"], "left_semi")
-    elig = P.eligible_promotions(cust, t.promotions, t.closure(), REFERENCE_DATE)
-    result = P.reprice(t.carts, lines, t.promotions, elig, choices)
+    elig = t.derived("cart_eligibility",
+                     lambda: P.eligible_promotions(cust, t.promotions, t.closure(), REFERENCE_DATE))
+    result = P.reprice(t.carts, lines, t.promotions, elig, choices, store=storing(t, "apply_chosen_rules"))
     return write_repricing(t, result, "apply_chosen_promotions")
 
 

@@ -25,11 +25,11 @@ def hierarchy_ancestors(spark: SparkSession, location: str) -> DataFrame:
 
 
 def eligible_for(t: Tables, customers: DataFrame, as_of=REFERENCE_DATE) -> DataFrame:
-    return P.eligible_promotions(customers, t.promotions, P.hierarchy_ancestors(t.hierarchy_nodes), as_of)
+    return P.eligible_promotions(customers, t.promotions, t.closure(), as_of)
 
 
 def displayable_for(t: Tables, customers: DataFrame, as_of=REFERENCE_DATE) -> DataFrame:
-    return P.displayable_promotions(customers, t.promotions, P.hierarchy_ancestors(t.hierarchy_nodes), as_of)
+    return P.displayable_promotions(customers, t.promotions, t.closure(), as_of)
 
 
 def eligible_promotions(spark: SparkSession, location: str) -> DataFrame:
@@ -56,9 +56,17 @@ def cart_customers(t: Tables) -> DataFrame:
 
 
 def pricing_inputs(t: Tables, as_of=REFERENCE_DATE):
+    """Cart lines, SALE lines of ACTIVE carts, and the stored eligibility of their owners."""
     lines = t.unique_cart_lines()
     sale = P.sale_lines(t.carts, lines)
-    return lines, sale, eligible_for(t, cart_customers(t), as_of)
+    elig = t.derived("cart_eligibility", lambda: eligible_for(t, cart_customers(t), as_of))
+    return lines, sale, elig
+
+
+def storing(t: Tables, job: str):
+    """A ``store`` callback for ``reprice`` that writes each table once and reads it back."""
+    out = new_output_dir(t.spark, job)
+    return lambda name, df: write_and_reload(t.spark, df, f"{out}/{name}")
 
 
 def best_discounts(spark: SparkSession, location: str) -> DataFrame:
@@ -113,7 +121,7 @@ def apply_promotions(spark: SparkSession, location: str) -> DataFrame:
     """Flagship repricing of every ACTIVE cart, with its stored side tables."""
     t = Tables(spark, location)
     lines, _, elig = pricing_inputs(t)
-    result = P.reprice(t.carts, lines, t.promotions, elig)
+    result = P.reprice(t.carts, lines, t.promotions, elig, store=storing(t, "apply_promotions_rules"))
     return write_repricing(t, result, "apply_promotions")
 
 

@@ -3,6 +3,8 @@ flags, drop exact repeats, and store conformed copies with row counts."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,11 @@ def load_tables(spark: SparkSession, location: str, target: str | None = None) -
     """Conformed copies of all raw tables below ``target`` (a new work folder by
     default) and one count row per table."""
     target = target or new_output_dir(spark, "load_tables")
-    counts = [(name, *load_table(spark, location, name, target)) for name in RAW_TABLES]
+    # Tables are independent: submit their jobs concurrently so small tables
+    # do not wait behind large ones (the scheduler shares the executors).
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(lambda n: load_table(spark, location, n, target), RAW_TABLES))
+    counts = [(name, *res) for name, res in zip(RAW_TABLES, results)]
     return spark.createDataFrame(
         [(n, r, w, r - w) for n, r, w in counts],
         "table_name string, rows_read bigint, rows_written bigint, rows_repeated bigint")
