@@ -225,3 +225,49 @@ def add_products(spark: SparkSession, location: str) -> DataFrame:
             .join(totals, checked.cart_id == totals.cart_id, "left")
             .select("call_id", F.col("cart").alias("cart_id"), "is_new", "ok", "stock", "in_cart", "requested",
                     (F.col("accepted") & F.col("ok")).alias("accepted"), "subtotal", "discounts_total", "total"))
+
+
+# Reference SQL (DuckDB) used to check the jobs above.
+READ_CARTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) call_id, cart_id, company FROM tool_calls
+           WHERE upper(trim(action)) = 'SUMMARY')
+SELECT c.call_id, l.line_id, l.sku, l.line_type, l.qty, l.unit_price, l.line_subtotal, l.line_discounts,
+       l.line_total, l.bonus_origin_line
+FROM c JOIN carts k ON k.cart_id = c.cart_id AND k.company = c.company
+JOIN (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines) l ON l.cart_id = c.cart_id
+"""
+
+VALIDATE_SKUS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) call_id, company, sku FROM tool_calls WHERE upper(trim(action)) = 'ADD')
+SELECT c.call_id, EXISTS (SELECT 1 FROM products p WHERE p.company = c.company
+                          AND upper(trim(p.sku)) = upper(trim(c.sku)) AND upper(trim(p.active)) = 'S') AS ok
+FROM c
+"""
+
+LINE_SAVINGS_SQL = """
+WITH l AS (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines),
+s AS (SELECT cart_id, line_id, line_type, line_total, CAST(round(qty * unit_price, 2) AS DECIMAL(38,2)) AS subtotal
+      FROM l),
+v AS (SELECT *, CAST(CASE WHEN upper(trim(line_type)) = 'SALE' THEN round(subtotal - line_total, 2) ELSE 0 END
+                     AS DECIMAL(38,2)) AS savings FROM s)
+SELECT cart_id, line_id, subtotal, savings,
+       CAST(CASE WHEN savings > 0 AND subtotal > 0
+                 THEN (200 * CAST(savings * 100 AS HUGEINT) + CAST(subtotal * 100 AS HUGEINT))
+                      // (2 * CAST(subtotal * 100 AS HUGEINT))
+                 ELSE 0 END AS INTEGER) AS savings_pct
+FROM v
+"""
+
+RESUMABLE_CARTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) call_id, company, customer_id, link FROM tool_calls
+           WHERE upper(trim(action)) = 'LINK'),
+k AS (SELECT company, trim(customer_id) AS customer_key, cart_id,
+             row_number() OVER (PARTITION BY company, trim(customer_id) ORDER BY created_at DESC, cart_id) AS rn
+      FROM carts
+      WHERE upper(trim(status)) IN ('ACTIVE', 'ENVIADO_WHATSAPP') AND total > 0
+        AND (expires_at IS NULL OR expires_at > TIMESTAMP '2026-06-30 00:00:00'))
+SELECT c.call_id, k.cart_id, k.cart_id IS NOT NULL AS has_cart,
+       CASE WHEN k.cart_id IS NOT NULL AND NOT coalesce(contains(c.link, 'mode='), true)
+            THEN c.link || '&mode=modify' ELSE c.link END AS link
+FROM c LEFT JOIN k ON k.company = c.company AND k.customer_key = trim(c.customer_id) AND k.rn = 1
+"""

@@ -158,3 +158,79 @@ def promotion_reach(spark: SparkSession, location: str) -> DataFrame:
             .select("promo_id", "company",
                     F.coalesce("e", F.lit(0)).cast("bigint").alias("eligible_customers"),
                     F.coalesce("d", F.lit(0)).cast("bigint").alias("displayed_customers")))
+
+
+# Reference SQL (DuckDB) used to check the jobs above.
+HIERARCHY_ANCESTORS_SQL = """
+WITH RECURSIVE n AS (SELECT DISTINCT ON (node_id) * FROM hierarchy_nodes),
+walk(node_id, ancestor_id, depth, next_id) AS (
+  SELECT node_id, node_id, 0, parent_id FROM n WHERE status = 1
+  UNION ALL
+  SELECT w.node_id, p.node_id, w.depth + 1, p.parent_id
+  FROM walk w JOIN n p ON p.node_id = w.next_id
+  WHERE p.status = 1 AND w.depth < 10)
+SELECT node_id, ancestor_id, CAST(depth AS INTEGER) AS depth FROM walk
+"""
+
+CART_TOTALS_SQL = """
+SELECT c.cart_id,
+       CAST(coalesce(sum(l.line_subtotal), 0) AS DECIMAL(38,4)) AS subtotal,
+       CAST(coalesce(sum(l.line_discounts), 0) AS DECIMAL(38,4)) AS discounts_total,
+       CAST(coalesce(sum(l.line_total), 0) AS DECIMAL(38,4)) AS total
+FROM carts c LEFT JOIN (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines) l ON l.cart_id = c.cart_id
+GROUP BY c.cart_id
+"""
+
+MATCH_TIERS_SQL = """
+WITH l AS (SELECT l.cart_id, l.line_id, l.sku, l.qty, l.line_subtotal, c.company
+           FROM (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines) l JOIN carts c ON c.cart_id = l.cart_id
+           WHERE upper(trim(l.line_type)) = 'SALE'),
+s AS (SELECT DISTINCT promo_id, company, trim(sku) AS sku
+      FROM (SELECT promo_id, company, unnest(skus) AS sku FROM promotions)),
+t AS (SELECT promo_id, unnest(tiers) AS tr FROM promotions),
+m AS (SELECT l.cart_id, l.line_id, s.promo_id, t.tr.tier_id AS tier_id, t.tr.min_value AS min_value,
+             t.tr.max_value AS max_value,
+             CASE WHEN coalesce(t.tr.is_monetary, false) THEN l.line_subtotal ELSE l.qty END AS "pivot"
+      FROM l JOIN s ON s.company = l.company AND s.sku = trim(l.sku) JOIN t ON t.promo_id = s.promo_id)
+SELECT cart_id, line_id, promo_id, tier_id, CAST("pivot" AS DECIMAL(18,4)) AS pivot,
+       row_number() OVER (PARTITION BY cart_id, line_id, promo_id ORDER BY min_value DESC, tier_id) = 1 AS is_top
+FROM m WHERE min_value <= "pivot" AND (max_value IS NULL OR "pivot" <= max_value)
+"""
+
+ELIGIBLE_PROMOTIONS_SQL = """
+WITH RECURSIVE n AS (SELECT DISTINCT ON (node_id) * FROM hierarchy_nodes),
+walk(node_id, ancestor_id, depth, next_id, ancestor_company) AS (
+  SELECT node_id, node_id, 0, parent_id, company FROM n WHERE status = 1
+  UNION ALL
+  SELECT w.node_id, p.node_id, w.depth + 1, p.parent_id, p.company
+  FROM walk w JOIN n p ON p.node_id = w.next_id
+  WHERE p.status = 1 AND w.depth < 10),
+c AS (SELECT DISTINCT ON (company, customer_id) * FROM customers),
+geo AS (SELECT c.company, c.customer_id, w.ancestor_id, w.ancestor_company
+        FROM c JOIN walk w ON w.node_id = c.geo_node WHERE upper(trim(c.active)) = 'S'),
+seg AS (SELECT c.company, c.customer_id, w.ancestor_id, w.ancestor_company
+        FROM c JOIN walk w ON w.node_id = c.segment_node WHERE upper(trim(c.active)) = 'S'),
+h AS (SELECT * FROM promotions WHERE active = 1 AND start_date <= DATE '2026-06-30'
+      AND end_date IS NOT NULL AND DATE '2026-06-30' <= end_date),
+a AS (SELECT h.promo_id, h.company, unnest(h.assignments) AS asg FROM h WHERE h.customer_id IS NULL),
+tg AS (SELECT promo_id, company, asg.assignment_id AS assignment_id, unnest(asg.targets) AS tt FROM a),
+targets AS (SELECT promo_id, company, assignment_id, tt.node_id AS node_id, tt.target_type AS target_type FROM tg),
+by_target AS (
+  SELECT DISTINCT g.company, g.customer_id, t.promo_id
+  FROM targets t JOIN geo g ON g.company = t.company AND g.ancestor_id = t.node_id AND g.ancestor_company = t.company
+  WHERE NOT EXISTS (SELECT 1 FROM targets s WHERE s.promo_id = t.promo_id AND s.assignment_id = t.assignment_id
+                    AND s.target_type = 13)
+     OR EXISTS (SELECT 1 FROM targets s JOIN seg x ON x.ancestor_id = s.node_id AND x.ancestor_company = s.company
+                WHERE s.promo_id = t.promo_id AND s.assignment_id = t.assignment_id AND s.target_type = 13
+                  AND x.company = g.company AND x.customer_id = g.customer_id)),
+named AS (
+  SELECT c.company, c.customer_id, h.promo_id FROM c JOIN h ON h.company = c.company
+   AND trim(h.customer_id) = trim(c.customer_id) AND len(h.assignments) > 0
+   AND (h.territory IS NULL OR upper(trim(h.territory)) = upper(trim(c.territory)))),
+opened AS (
+  SELECT b.company, b.customer_id, b.promo_id FROM by_target b
+  JOIN h ON h.promo_id = b.promo_id
+  JOIN c ON c.company = b.company AND c.customer_id = b.customer_id
+  WHERE h.territory IS NULL OR upper(trim(h.territory)) = upper(trim(c.territory)))
+SELECT DISTINCT * FROM (SELECT * FROM opened UNION ALL SELECT * FROM named)
+"""
