@@ -390,3 +390,60 @@ def preview_promotions(lines: DataFrame, promotions: DataFrame, eligible: DataFr
         F.col("t.min_value").alias("range_from"), F.col("t.max_value").alias("range_to"),
         F.col("t.per_each").alias("per_each"), "benefit_type", "pct", "bonus_sku", "bonus_name", "bonus_image",
         "free_qty", bonus_qty.cast(SUM).alias("bonus_qty"), disc.cast(MONEY).alias("discount_amount")).distinct()
+
+
+HEADER_PATCH_FIELDS = ("customer_id", "store", "subtotal", "discounts_total", "total", "status", "expires_at")
+LINE_PATCH_FIELDS = ("sku", "line_type", "qty", "unit_price", "line_subtotal", "line_discounts", "line_total",
+                     "bonus_origin_line")
+
+
+def _patch(table: DataFrame, commands: DataFrame, keys: list[str], fields: tuple[str, ...], as_of: Column):
+    """Overwrites each field with the latest non-NULL command value, in command order."""
+    present = [f for f in fields if f in commands.columns]
+    latest = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), order_key())).alias(f"new_{f}") for f in present]
+    per_key = commands.groupBy(*keys).agg(F.count(F.lit(1)).alias("commands"), *latest)
+    joined = table.join(per_key, keys, "left")
+    cols = []
+    for f in table.columns:
+        if f in present:
+            cols.append(F.coalesce(F.col(f"new_{f}"), F.col(f)).cast(table.schema[f].dataType).alias(f))
+        elif f == "updated_at":
+            cols.append(F.when(F.col("commands").isNotNull(), as_of).otherwise(F.col(f)).alias(f))
+        else:
+            cols.append(F.col(f))
+    outcomes = (commands.select("call_id", *keys)
+                .join(table.select(*keys).withColumn("hit", F.lit(1)), keys, "left")
+                .select("call_id", *keys, F.coalesce("hit", F.lit(0)).alias("rows_affected")))
+    return joined.select(*cols), outcomes
+
+
+def patch_carts(carts: DataFrame, commands: DataFrame, as_of: Column) -> dict[str, DataFrame]:
+    """Header fields overwritten where the command value is not NULL.
+
+    ``commands`` has call_id, issued_at, cart_id and any of the patchable
+    fields. Returns the next ``carts`` and one outcome row per command.
+    """
+    nxt, outcomes = _patch(carts, commands, ["cart_id"], HEADER_PATCH_FIELDS, as_of)
+    return {"carts": nxt, "outcomes": outcomes}
+
+
+def patch_lines(cart_lines: DataFrame, commands: DataFrame, as_of: Column) -> dict[str, DataFrame]:
+    """Line fields overwritten where the command value is not NULL; nothing is
+    recomputed (not the subtotal, the header or the promotions)."""
+    nxt, outcomes = _patch(cart_lines, commands, ["cart_id", "line_id"], LINE_PATCH_FIELDS, as_of)
+    return {"cart_lines": nxt, "outcomes": outcomes}
+
+
+def delete_carts(carts: DataFrame, cart_lines: DataFrame, ledger: DataFrame, commands: DataFrame) -> dict:
+    """Removes carts named by (cart_id, company) together with their lines and
+    ledger rows. A command whose company does not own the cart removes nothing."""
+    hit = commands.select("call_id", "cart_id", "company").join(
+        carts.select("cart_id", "company"), ["cart_id", "company"], "left_semi")
+    gone = hit.select("cart_id").distinct()
+    outcomes = (commands.select("call_id", "cart_id")
+                .join(hit.select("call_id", F.lit(1).alias("rows_affected")), "call_id", "left")
+                .select("call_id", "cart_id", F.coalesce("rows_affected", F.lit(0)).alias("rows_affected")))
+    return {"carts": carts.join(gone, "cart_id", "left_anti"),
+            "cart_lines": cart_lines.join(gone, "cart_id", "left_anti"),
+            "ledger": ledger.join(gone, "cart_id", "left_anti"),
+            "outcomes": outcomes}

@@ -163,3 +163,76 @@ def ensure_promotion_targets(promotions: DataFrame, company: str, node_id: int,
     report = (after_targets.join(before_targets, ["promo_id", "node_id", "target_type"], "left")
               .select("promo_id", "node_id", "target_type", F.col("was").isNull().alias("added")))
     return {"report": report, "promotions": nxt}
+
+
+DEFINITION_COLUMNS = (
+    "company string, name string, description string, public_description string, start_date date, "
+    "end_date date, territory string, customer_id string, sku string, tier_min decimal(18,4), "
+    "tier_max decimal(18,4), per_each decimal(18,4), is_monetary boolean, benefit_type int, pct decimal(9,4), "
+    "bonus_sku string, free_qty int, node_id bigint, target_type int")
+
+
+def create_promotions(promotions: DataFrame, definitions: DataFrame) -> dict[str, DataFrame]:
+    """Expands flat definitions into nested promotions, skipping names that exist.
+
+    A definition row names a promotion (company, name) and optionally one SKU,
+    one tier with its benefit, and one target. Rows of a promotion are merged:
+    distinct SKUs, distinct tiers each with its benefits, and one assignment
+    holding the distinct targets. Only free-goods benefits carry a SKU. New
+    promotion, tier and assignment ids continue after the largest ids in use;
+    they are derived from the definitions' order, so a rerun gives the same ids.
+    """
+    d = definitions.join(promotions.select("company", "name"), ["company", "name"], "left_anti")
+    tops = promotions.select(
+        F.max("promo_id").alias("top_promo"),
+        F.max(F.array_max(F.transform("tiers", lambda t: t["tier_id"]))).alias("top_tier"),
+        F.max(F.array_max(F.transform("assignments", lambda a: a["assignment_id"]))).alias("top_assignment"))
+    heads = (d.groupBy("company", "name")
+             .agg(F.first("description", True).alias("description"),
+                  F.first("public_description", True).alias("public_description"),
+                  F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
+                  F.first("territory", True).alias("territory"), F.first("customer_id", True).alias("customer_id")))
+    # New promotions are few (definitions are master data): one ordered window
+    # numbers them, and the one-row id table is broadcast to every row.
+    heads = heads.withColumn("k", F.row_number().over(Window.orderBy("company", "name")))
+    ids = F.broadcast(tops.withColumn("one", F.lit(1)))
+    heads = (heads.withColumn("one", F.lit(1)).join(ids, "one").drop("one")
+             .withColumn("promo_id", F.coalesce("top_promo", F.lit(0)) + F.col("k"))
+             .withColumn("assignment_id", F.coalesce("top_assignment", F.lit(0)) + F.col("k")))
+    tiers = (d.where(F.col("tier_min").isNotNull())
+             .select("company", "name", "tier_min", "tier_max", "per_each", "is_monetary").distinct())
+    tiers = (tiers.withColumn("j", F.row_number().over(Window.orderBy("company", "name", "tier_min", "tier_max",
+                                                                      "per_each", "is_monetary")))
+             .withColumn("one", F.lit(1)).join(ids, "one").drop("one")
+             .withColumn("tier_id", F.coalesce("top_tier", F.lit(0)) + F.col("j")))
+    ben = (d.where(F.col("benefit_type").isNotNull())
+           .join(tiers.select("company", "name", "tier_min", "tier_max", "per_each", "is_monetary", "tier_id"),
+                 ["company", "name", "tier_min", "tier_max", "per_each", "is_monetary"], "left")
+           .select("company", "name", F.struct(
+               F.col("tier_id"), F.col("benefit_type"), F.col("pct"),
+               F.when(F.col("benefit_type") == 2, F.col("bonus_sku")).alias("bonus_sku"),
+               F.col("free_qty")).alias("b"))
+           .groupBy("company", "name").agg(F.array_sort(F.collect_set("b")).alias("benefits")))
+    tier_arr = (tiers.select("company", "name", F.struct(
+        F.col("tier_id"), F.col("tier_min").alias("min_value"), F.col("tier_max").alias("max_value"),
+        "per_each", "is_monetary").alias("t"))
+        .groupBy("company", "name").agg(F.array_sort(F.collect_list("t")).alias("tiers")))
+    skus = (d.where(F.col("sku").isNotNull()).groupBy("company", "name")
+            .agg(F.array_sort(F.collect_set(F.trim("sku"))).alias("skus")))
+    targets = (d.where(F.col("node_id").isNotNull())
+               .groupBy("company", "name")
+               .agg(F.array_sort(F.collect_set(F.struct("node_id", "target_type"))).alias("targets")))
+    empty = promotions.schema
+    out = (heads.join(skus, ["company", "name"], "left").join(tier_arr, ["company", "name"], "left")
+           .join(ben, ["company", "name"], "left").join(targets, ["company", "name"], "left")
+           .select("promo_id", "company", "name", F.coalesce("description", "name").alias("description"),
+                   "public_description", "start_date", "end_date", F.lit(1).alias("active"), "territory",
+                   "customer_id",
+                   F.coalesce("skus", F.array().cast(empty["skus"].dataType)).alias("skus"),
+                   F.coalesce("tiers", F.array().cast(empty["tiers"].dataType)).alias("tiers"),
+                   F.coalesce("benefits", F.array().cast(empty["benefits"].dataType)).alias("benefits"),
+                   F.when(F.col("targets").isNotNull(), F.array(F.struct(
+                       F.col("assignment_id"), F.lit(1).alias("status"), F.col("targets"))))
+                   .otherwise(F.array().cast(empty["assignments"].dataType)).alias("assignments")))
+    created = out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.fields])
+    return {"created": created, "promotions": promotions.unionByName(created)}
