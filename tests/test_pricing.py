@@ -139,3 +139,30 @@ def test_match_tiers_flags_highest_lower_bound(spark):
     got = rows(P.match_tiers(P.sale_lines(t.carts, t.cart_lines, active_only=False), t.promotions),
                "tier_id", "is_top")
     assert got == [(141, False), (142, True)]
+
+
+def test_previews_show_only_benefits_of_the_top_tier(spark):
+    from wholesail.operators import carts as T
+    from wholesail.operators import catalog as K
+    from builders import product
+    promos = [promo(20, ["A"], [(201, 1, 20, None, False), (202, 10, 20, None, False)],
+                    [(201, 1, 8, None, None), (202, 1, 3, None, None)]),
+              promo(21, ["A"], [(211, 1, 10, None, False)], [(None, 1, 5, None, None)]),
+              promo(22, ["A"], [(221, 100, None, None, True)], [(221, 1, 10, None, None)]),
+              promo(23, ["A"], [(231, 1, 99, 3, False)], [(231, 2, None, "B", 1)])]
+    t = tables(spark, promotions=promos, customers=[customer("0000000001")], hierarchy_nodes=[node(1)],
+               products=[product("A"), product("B", name="Bono", images=[("u1", True)])])
+    elig = P.eligible_promotions(t.customers, t.promotions, P.hierarchy_ancestors(t.hierarchy_nodes), AS_OF)
+    lines = spark.createDataFrame(
+        [(1, "C01", "0000000001", "A", "A", D("12"), D("120")), (2, "C01", "0000000001", "A", "A", D("7"), D("0"))],
+        "call_id bigint, company string, customer_id string, sku string, sku_key string, qty decimal(18,4), "
+        "line_subtotal decimal(18,4)")
+    got = T.preview_promotions(lines, t.promotions, elig, t.products, K.product_images(t.products))
+    rows = sorted((r.call_id, r.promo_id, r.benefit_type, r.pct, r.discount_amount, r.bonus_qty, r.bonus_name,
+                   r.bonus_image) for r in got.collect())
+    assert rows == [
+        (1, 20, 1, D("3.0000"), D("3.6000"), D("0.0000"), None, None),
+        (1, 22, 1, D("10.0000"), D("12.0000"), D("0.0000"), None, None),
+        (1, 23, 2, None, D("0.0000"), D("4.0000"), "Bono", "u1"),
+        (2, 20, 1, D("8.0000"), D("0.0000"), D("0.0000"), None, None),
+        (2, 23, 2, None, D("0.0000"), D("2.0000"), "Bono", "u1")]
