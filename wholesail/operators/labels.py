@@ -37,7 +37,8 @@ def _customer_sku_promos(displayable: DataFrame, promotions: DataFrame) -> DataF
             .join(promo_skus(promotions).drop("company"), "promo_id"))
 
 
-def promotion_labels(displayable: DataFrame, promotions: DataFrame, products: DataFrame) -> DataFrame:
+def promotion_labels(displayable: DataFrame, promotions: DataFrame, products: DataFrame,
+                     only: DataFrame | None = None) -> DataFrame:
     """Multi-line label per (company, customer_id, sku).
 
     'Descuentos:' then one line per distinct discount ('12.5% (1-10 u)'), by
@@ -62,10 +63,11 @@ def promotion_labels(displayable: DataFrame, promotions: DataFrame, products: Da
                               F.col("free_qty").cast("string"), F.lit(" gratis"),
                               F.coalesce(F.concat(F.lit(" de "), F.col("bonus_name")), F.lit("")),
                               F.coalesce(rng, F.lit(""))).alias("text")))
-    return _assemble(displayable, promotions, disc.unionByName(bonus), compact=False)
+    return _assemble(displayable, promotions, disc.unionByName(bonus), compact=False, only=only)
 
 
-def promotion_labels_compact(displayable: DataFrame, promotions: DataFrame, products: DataFrame) -> DataFrame:
+def promotion_labels_compact(displayable: DataFrame, promotions: DataFrame, products: DataFrame,
+                             only: DataFrame | None = None) -> DataFrame:
     """One line per kind: 'Descuentos: 13% (1-99999 u), 5%' and 'Bonus: por cada 3 lleva 1 gratis de NAME'."""
     b = _benefit_rows(promotions, products)
     rng = F.when(F.col("range_a").isNotNull(),
@@ -79,11 +81,18 @@ def promotion_labels_compact(displayable: DataFrame, promotions: DataFrame, prod
                      F.concat(F.lit("por cada "), whole_number(F.col("bonus_each")), F.lit(" lleva "),
                               F.col("free_qty").cast("string"), F.lit(" gratis"),
                               F.coalesce(F.concat(F.lit(" de "), F.col("bonus_name")), F.lit(""))).alias("text")))
-    return _assemble(displayable, promotions, disc.unionByName(bonus), compact=True)
-
-
-def _assemble(displayable: DataFrame, promotions: DataFrame, items: DataFrame, compact: bool) -> DataFrame:
-    rows = _customer_sku_promos(displayable, promotions).join(items, "promo_id")
+    return _assemble(displayable, promotions, disc.unionByName(bonus), compact=True, only=only)
+
+
+def _assemble(displayable: DataFrame, promotions: DataFrame, items: DataFrame, compact: bool,
+              only: DataFrame | None = None) -> DataFrame:
+    """Label text per (company, customer_id, sku); ``only`` restricts the pairs
+    built (for example to the products shown on result pages)."""
+    rows = _customer_sku_promos(displayable, promotions)
+    if only is not None:
+        rows = rows.join(only.select("company", "customer_id", "sku").distinct(),
+                         ["company", "customer_id", "sku"], "left_semi")
+    rows = rows.join(items, "promo_id")
     per = (rows.groupBy("company", "customer_id", "sku")
            .agg(F.array_sort(F.collect_set(F.when(F.col("kind") == "d", F.struct(
                     (-F.col("pct")).alias("neg_pct"), F.col("text").alias("text"))))).alias("d"),
