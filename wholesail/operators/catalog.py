@@ -18,6 +18,9 @@ from wholesail.functions.money import SUM
 
 DEFAULT_TAX_RATE = Decimal("0.12")
 
+# A catalog depends only on these columns of a request.
+KEY_COLUMNS = ("company", "store", "price_list", "portfolio_id")
+
 
 def stock_on_hand(products: DataFrame, positive_only: bool = False) -> DataFrame:
     """Stock summed over lots per (company, store, sku); nothing is reserved.

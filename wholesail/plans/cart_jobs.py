@@ -271,3 +271,74 @@ SELECT c.call_id, k.cart_id, k.cart_id IS NOT NULL AS has_cart,
             THEN c.link || '&mode=modify' ELSE c.link END AS link
 FROM c LEFT JOIN k ON k.company = c.company AND k.customer_key = trim(c.customer_id) AND k.rn = 1
 """
+
+CART_SUMMARIES_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) call_id, cart_id, company FROM tool_calls
+           WHERE upper(trim(action)) = 'SUMMARY'),
+cu AS (SELECT DISTINCT ON (company, customer_id) company, customer_id, addresses FROM customers),
+ad AS (SELECT company, customer_id, a FROM (SELECT company, customer_id, unnest(addresses) AS a FROM cu)
+       WHERE coalesce(a.active, false)),
+adm AS (SELECT company, customer_id, a.zone AS zone, a.neighbourhood AS neighbourhood,
+               row_number() OVER (PARTITION BY company, customer_id ORDER BY a.address_id, a.zone,
+                                  a.neighbourhood) AS rn FROM ad),
+p AS (SELECT DISTINCT ON (company, trim(sku)) company, trim(sku) AS k, name FROM products
+      WHERE upper(trim(active)) = 'S'),
+l AS (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines)
+SELECT c.call_id,
+       CAST(row_number() OVER (PARTITION BY c.call_id ORDER BY
+            CASE WHEN upper(trim(l.line_type)) = 'BONUS' THEN l.bonus_origin_line ELSE l.line_id END ASC NULLS FIRST,
+            CASE WHEN upper(trim(l.line_type)) = 'BONUS' THEN 1 ELSE 0 END, l.line_id) AS INTEGER) AS position,
+       c.cart_id, h.status, h.subtotal, h.discounts_total, h.total, adm.zone, adm.neighbourhood, l.line_id,
+       l.line_type, l.sku, coalesce(p.name, l.sku) AS name, l.qty, l.unit_price, l.line_total
+FROM c JOIN carts h ON h.cart_id = c.cart_id AND h.company = c.company
+JOIN l ON l.cart_id = c.cart_id
+LEFT JOIN adm ON adm.company = h.company AND adm.customer_id = h.customer_id AND adm.rn = 1
+LEFT JOIN p ON p.company = h.company AND p.k = trim(l.sku)
+"""
+
+CHECK_STOCK_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls WHERE upper(trim(action)) = 'ADD'),
+cu AS (SELECT DISTINCT company, customer_id, routes FROM customers),
+rt AS (SELECT company, customer_id, unnest(routes) AS r FROM cu),
+rs AS (SELECT company, trim(customer_id) AS ck, trim(r.store) AS store,
+              row_number() OVER (PARTITION BY company, customer_id ORDER BY r.route_id, trim(r.store)) AS rn
+       FROM rt WHERE r.store IS NOT NULL),
+prod AS (SELECT DISTINCT ON (company, sku) * FROM products),
+st AS (SELECT company, trim(lot.store) AS store, trim(sku) AS k, sum(lot.on_hand) AS on_hand
+       FROM (SELECT company, sku, unnest(stock) AS lot FROM prod) GROUP BY ALL),
+oc AS (SELECT company, trim(customer_id) AS ck, cart_id,
+              row_number() OVER (PARTITION BY company, trim(customer_id) ORDER BY created_at DESC, cart_id) AS rn
+       FROM carts WHERE upper(trim(status)) IN ('ACTIVE', 'ENVIADO_WHATSAPP')),
+held AS (SELECT cart_id, trim(sku) AS k, sum(qty) AS held
+         FROM (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines) GROUP BY ALL),
+j AS (SELECT c.call_id, c.qty, c.add_all, coalesce(st.on_hand, 0) AS stock, coalesce(held.held, 0) AS in_cart
+      FROM c
+      LEFT JOIN rs ON rs.company = c.company AND rs.ck = trim(c.customer_id) AND rs.rn = 1
+      LEFT JOIN st ON st.company = c.company AND st.store = coalesce(rs.store, trim(c.store)) AND st.k = trim(c.sku)
+      LEFT JOIN oc ON oc.company = c.company AND oc.ck = trim(c.customer_id) AND oc.rn = 1
+      LEFT JOIN held ON held.cart_id = oc.cart_id AND held.k = trim(c.sku)),
+r AS (SELECT *, CASE WHEN coalesce(add_all, false) THEN greatest(0, stock - in_cart) ELSE coalesce(qty, 0) END
+                  AS requested FROM j)
+SELECT call_id, CAST(stock AS DECIMAL(38,4)) AS stock, CAST(in_cart AS DECIMAL(38,4)) AS in_cart,
+       CAST(requested AS DECIMAL(38,4)) AS requested, requested > 0 AND in_cart + requested <= stock AS accepted
+FROM r
+"""
+
+SET_CHOSEN_PROMOTIONS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls
+           WHERE upper(trim(action)) IN ('CHOOSE_PROMO', 'CLEAR_PROMO')),
+tc AS (SELECT company, trim(customer_id) AS ck, cart_id,
+              row_number() OVER (PARTITION BY company, trim(customer_id) ORDER BY created_at DESC, cart_id) AS rn
+       FROM carts WHERE upper(trim(status)) = 'ACTIVE'),
+e AS (SELECT c.call_id, c.issued_at, upper(trim(c.action)) AS action, trim(c.sku) AS k, c.promo_id,
+             tc.cart_id AS cart
+      FROM c JOIN tc ON tc.company = c.company AND tc.ck = trim(c.customer_id) AND tc.rn = 1),
+ch AS (SELECT cart, k, promo_id, issued_at, call_id,
+              row_number() OVER (PARTITION BY cart, k ORDER BY issued_at DESC, call_id DESC) AS rn
+       FROM e WHERE action = 'CHOOSE_PROMO')
+SELECT ch.cart AS cart_id, ch.k AS sku, ch.promo_id, ch.issued_at AS chosen_at
+FROM ch
+WHERE ch.rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM e x WHERE x.action = 'CLEAR_PROMO' AND x.cart = ch.cart AND (x.k IS NULL OR x.k = ch.k)
+    AND (x.issued_at > ch.issued_at OR (x.issued_at = ch.issued_at AND x.call_id > ch.call_id)))
+"""

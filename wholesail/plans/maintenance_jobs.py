@@ -90,3 +90,16 @@ def ensure_promotion_targets(spark: SparkSession, location: str) -> DataFrame:
     out = new_output_dir(spark, "ensure_promotion_targets")
     write_snapshot(res["promotions"], f"{out}/promotions")
     return write_and_reload(spark, res["report"], f"{out}/report")
+
+
+# Reference SQL (DuckDB) used to check the jobs above.
+FIND_ORPHAN_LINES_SQL = """
+WITH a AS (SELECT cart_id, company FROM carts WHERE upper(trim(status)) = 'ACTIVE'),
+p AS (SELECT company, upper(trim(sku)) AS k, max(CASE WHEN upper(trim(active)) = 'S' THEN 1 ELSE 0 END) AS any_active
+      FROM products GROUP BY ALL)
+SELECT l.cart_id, l.line_id, l.sku, p.any_active IS NULL AS missing
+FROM (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines) l
+JOIN a ON a.cart_id = l.cart_id
+LEFT JOIN p ON p.company = a.company AND p.k = upper(trim(l.sku))
+WHERE coalesce(p.any_active, 0) = 0
+"""
