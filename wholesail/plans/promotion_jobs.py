@@ -234,3 +234,48 @@ opened AS (
   WHERE h.territory IS NULL OR upper(trim(h.territory)) = upper(trim(c.territory)))
 SELECT DISTINCT * FROM (SELECT * FROM opened UNION ALL SELECT * FROM named)
 """
+
+_RULE_CTES = """
+WITH RECURSIVE n AS (SELECT DISTINCT ON (node_id) * FROM hierarchy_nodes),
+walk(node_id, ancestor_id, depth, next_id, ancestor_company) AS (
+  SELECT node_id, node_id, 0, parent_id, company FROM n WHERE status = 1
+  UNION ALL
+  SELECT w.node_id, p.node_id, w.depth + 1, p.parent_id, p.company
+  FROM walk w JOIN n p ON p.node_id = w.next_id
+  WHERE p.status = 1 AND w.depth < 10),
+c AS (SELECT DISTINCT ON (company, customer_id) * FROM customers),
+anc AS (SELECT c.company, c.customer_id, w.ancestor_id, w.ancestor_company
+        FROM c JOIN walk w ON w.node_id = c.geo_node WHERE upper(trim(c.active)) = 'S'
+        UNION ALL
+        SELECT c.company, c.customer_id, w.ancestor_id, w.ancestor_company
+        FROM c JOIN walk w ON w.node_id = c.segment_node WHERE upper(trim(c.active)) = 'S'),
+h AS (SELECT * FROM promotions WHERE active = 1 AND start_date <= DATE '2026-06-30'
+      AND end_date IS NOT NULL AND DATE '2026-06-30' <= end_date),
+a AS (SELECT h.promo_id, h.company, unnest(h.assignments) AS asg FROM h WHERE h.customer_id IS NULL),
+tg AS (SELECT promo_id, company, unnest(asg.targets) AS tt FROM a),
+hits AS (SELECT DISTINCT x.company, x.customer_id, tg.promo_id
+         FROM tg JOIN anc x ON x.company = tg.company AND x.ancestor_id = tg.tt.node_id
+                          AND x.ancestor_company = tg.company),
+shown AS (
+  SELECT DISTINCT * FROM (
+    SELECT hits.company, hits.customer_id, hits.promo_id FROM hits
+    JOIN h ON h.promo_id = hits.promo_id
+    JOIN c ON c.company = hits.company AND c.customer_id = hits.customer_id
+    WHERE h.territory IS NULL OR upper(trim(h.territory)) = upper(trim(c.territory))
+    UNION ALL
+    SELECT c.company, c.customer_id, h.promo_id FROM c JOIN h ON h.company = c.company
+     AND trim(h.customer_id) = trim(c.customer_id)
+     AND (h.territory IS NULL OR upper(trim(h.territory)) = upper(trim(c.territory)))))
+"""
+
+DISPLAYABLE_PROMOTIONS_SQL = _RULE_CTES + "SELECT company, customer_id, promo_id FROM shown"
+
+PROMOTION_REACH_SQL = f"""
+SELECT p.promo_id, p.company, CAST(coalesce(e.n, 0) AS BIGINT) AS eligible_customers,
+       CAST(coalesce(d.n, 0) AS BIGINT) AS displayed_customers
+FROM promotions p
+LEFT JOIN (SELECT promo_id, count(*) AS n FROM ({ELIGIBLE_PROMOTIONS_SQL}) GROUP BY promo_id) e
+  ON e.promo_id = p.promo_id
+LEFT JOIN (SELECT promo_id, count(*) AS n FROM ({DISPLAYABLE_PROMOTIONS_SQL}) GROUP BY promo_id) d
+  ON d.promo_id = p.promo_id
+"""
