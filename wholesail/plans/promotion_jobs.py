@@ -279,3 +279,81 @@ LEFT JOIN (SELECT promo_id, count(*) AS n FROM ({ELIGIBLE_PROMOTIONS_SQL}) GROUP
 LEFT JOIN (SELECT promo_id, count(*) AS n FROM ({DISPLAYABLE_PROMOTIONS_SQL}) GROUP BY promo_id) d
   ON d.promo_id = p.promo_id
 """
+
+_PRICING_CTES = f"""
+WITH el AS (SELECT * FROM ({ELIGIBLE_PROMOTIONS_SQL}) AS e),
+al AS (SELECT l.*, k.company, k.customer_id
+       FROM (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines) l JOIN carts k ON k.cart_id = l.cart_id
+       WHERE upper(trim(k.status)) = 'ACTIVE'),
+sl AS (SELECT * FROM al WHERE upper(trim(line_type)) = 'SALE'),
+ps AS (SELECT DISTINCT promo_id, company, trim(sku) AS sku
+       FROM (SELECT promo_id, company, unnest(skus) AS sku FROM promotions)),
+tr AS (SELECT promo_id, unnest(tiers) AS t FROM promotions),
+bn AS (SELECT promo_id, unnest(benefits) AS b, generate_subscripts(benefits, 1) AS pos FROM promotions),
+cand AS (SELECT sl.cart_id, sl.line_id, sl.qty, sl.line_subtotal, ps.promo_id
+         FROM sl JOIN ps ON ps.company = sl.company AND ps.sku = trim(sl.sku)
+         JOIN el ON el.company = sl.company AND el.customer_id = sl.customer_id AND el.promo_id = ps.promo_id),
+tp AS (SELECT cand.*, tr.t.tier_id AS tier_id, tr.t.min_value AS min_value, tr.t.max_value AS max_value,
+              tr.t.per_each AS per_each,
+              CAST(CASE WHEN coalesce(tr.t.is_monetary, false) THEN cand.line_subtotal ELSE cand.qty END
+                   AS DECIMAL(18,4)) AS pv
+       FROM cand JOIN tr ON tr.promo_id = cand.promo_id),
+tm AS (SELECT * FROM tp WHERE min_value <= pv AND (max_value IS NULL OR pv <= max_value)),
+disc AS (SELECT tm.cart_id, tm.line_id, tm.promo_id, bn.b.pct AS pct, tm.line_subtotal
+         FROM tm JOIN bn ON bn.promo_id = tm.promo_id
+         WHERE bn.b.benefit_type = 1 AND bn.b.pct > 0 AND (bn.b.tier_id IS NULL OR bn.b.tier_id = tm.tier_id)),
+bd AS (SELECT *, row_number() OVER (PARTITION BY cart_id, line_id ORDER BY pct DESC, promo_id) AS rn FROM disc),
+best_disc AS (SELECT bd.cart_id, bd.line_id, bd.promo_id, p.name AS promo_name, bd.pct,
+                     CAST(round(bd.line_subtotal * bd.pct * 0.01, 4) AS DECIMAL(18,4)) AS amount
+              FROM bd JOIN promotions p ON p.promo_id = bd.promo_id WHERE bd.rn = 1),
+ba AS (SELECT tm.*, bn.pos, bn.b.bonus_sku AS bonus_sku, bn.b.free_qty AS free_qty
+       FROM tm JOIN bn ON bn.promo_id = tm.promo_id
+       WHERE bn.b.benefit_type = 2 AND bn.b.free_qty > 0 AND (bn.b.tier_id IS NULL OR bn.b.tier_id = tm.tier_id)),
+bt AS (SELECT *, row_number() OVER (PARTITION BY cart_id, line_id, promo_id, pos ORDER BY min_value DESC, tier_id)
+                 AS rn FROM ba),
+bq AS (SELECT cart_id, line_id, promo_id, bonus_sku,
+              (CAST(pv * 10000 AS HUGEINT) // CAST(per_each * 10000 AS HUGEINT)) * free_qty AS qty
+       FROM bt WHERE rn = 1 AND per_each > 0),
+bw AS (SELECT *, row_number() OVER (PARTITION BY cart_id, line_id ORDER BY qty DESC, bonus_sku ASC NULLS FIRST,
+                                    promo_id) AS rn
+       FROM bq WHERE qty >= 1),
+lastl AS (SELECT cart_id, max(line_id) AS last_line FROM al
+          WHERE coalesce(upper(trim(line_type)) <> 'BONUS', true) GROUP BY cart_id),
+best_bonus AS (SELECT bw.cart_id,
+                      CAST(coalesce(lastl.last_line, 0) + row_number() OVER (PARTITION BY bw.cart_id ORDER BY bw.line_id)
+                           AS INTEGER) AS line_id,
+                      bw.line_id AS origin_line, bw.bonus_sku AS sku, CAST(bw.qty AS DECIMAL(38,4)) AS qty, bw.promo_id
+               FROM bw LEFT JOIN lastl ON lastl.cart_id = bw.cart_id WHERE bw.rn = 1)
+"""
+
+BEST_DISCOUNTS_SQL = _PRICING_CTES + "SELECT * FROM best_disc"
+
+DISCOUNT_LEDGER_SQL = _PRICING_CTES + """
+SELECT cart_id, line_id, 1 AS discount_seq, '1' AS form, promo_id, 1 AS value_type, pct, amount,
+       CAST(promo_id AS VARCHAR) AS discount_id, promo_name AS note, 'P' AS state FROM best_disc
+"""
+
+BEST_BONUSES_SQL = _PRICING_CTES + "SELECT * FROM best_bonus"
+
+APPLY_PROMOTIONS_SQL = _PRICING_CTES + """
+SELECT al.cart_id, al.line_id, al.sku, al.line_type, al.qty, al.unit_price, al.line_subtotal,
+       CAST(CASE WHEN upper(trim(al.line_type)) = 'SALE' THEN coalesce(d.amount, 0) ELSE al.line_discounts END
+            AS DECIMAL(18,4)) AS line_discounts,
+       CAST(CASE WHEN upper(trim(al.line_type)) = 'SALE' THEN al.line_subtotal - coalesce(d.amount, 0)
+                 ELSE al.line_total END AS DECIMAL(18,4)) AS line_total,
+       al.bonus_origin_line,
+       CASE WHEN upper(trim(al.line_type)) = 'SALE' THEN d.promo_id END AS discount_promo_id
+FROM al LEFT JOIN best_disc d ON d.cart_id = al.cart_id AND d.line_id = al.line_id
+WHERE coalesce(upper(trim(al.line_type)) <> 'BONUS', true)
+UNION ALL
+SELECT cart_id, line_id, sku, 'BONUS', CAST(qty AS DECIMAL(18,4)), 0, 0, 0, 0, origin_line, NULL FROM best_bonus
+"""
+
+PROMOTION_COST_REPORT_SQL = _PRICING_CTES + """
+, u AS (SELECT promo_id, cart_id, 1 AS dl, amount AS da, 0 AS bl, 0 AS bu FROM best_disc
+        UNION ALL SELECT promo_id, cart_id, 0, 0, 1, qty FROM best_bonus)
+SELECT u.promo_id, p.company, CAST(sum(dl) AS BIGINT) AS discounted_lines,
+       CAST(sum(da) AS DECIMAL(38,4)) AS discount_amount, CAST(sum(bl) AS BIGINT) AS bonus_lines,
+       CAST(sum(bu) AS DECIMAL(38,4)) AS bonus_units, count(DISTINCT u.cart_id) AS carts
+FROM u LEFT JOIN promotions p ON p.promo_id = u.promo_id GROUP BY u.promo_id, p.company
+"""
