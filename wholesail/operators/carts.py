@@ -124,7 +124,7 @@ def set_cart_status(calls: DataFrame, carts: DataFrame) -> DataFrame:
     target = carts.select("cart_id", "company", ucode("status").alias("initial"))
     c = (calls.select("call_id", "issued_at", "cart_id", "company", ucode("status").alias("new"))
          .join(target, ["cart_id", "company"], "left"))
-    matched = c.where(F.col("initial").isNotNull() | F.col("cart_id").isNotNull())
+    matched = c
     is_cancel = F.coalesce(F.col("new") == "CANCELLED", F.lit(False))
     w = (Window.partitionBy("cart_id", "company").orderBy("issued_at", "call_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -342,3 +342,42 @@ WHERE ch.rn = 1 AND NOT EXISTS (
   SELECT 1 FROM e x WHERE x.action = 'CLEAR_PROMO' AND x.cart = ch.cart AND (x.k IS NULL OR x.k = ch.k)
     AND (x.issued_at > ch.issued_at OR (x.issued_at = ch.issued_at AND x.call_id > ch.call_id)))
 """
+
+SET_CART_STATUS_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls WHERE upper(trim(action)) = 'SET_STATUS'),
+j AS (SELECT c.call_id, c.cart_id, c.company, upper(trim(c.status)) AS new, upper(trim(k.status)) AS initial,
+             row_number() OVER (PARTITION BY c.cart_id, c.company ORDER BY c.issued_at, c.call_id) AS step
+      FROM c LEFT JOIN carts k ON k.cart_id = c.cart_id AND k.company = c.company),
+fold(cart_id, company, initial, step, call_id, affected, status) AS (
+  SELECT cart_id, company, initial, step, call_id,
+         CASE WHEN initial IS NULL THEN 0 WHEN new <> 'CANCELLED' OR new IS NULL THEN 1
+              WHEN initial IN ('ACTIVE', 'READY') THEN 1 ELSE 0 END,
+         CASE WHEN initial IS NULL THEN NULL WHEN new <> 'CANCELLED' OR new IS NULL THEN new
+              WHEN initial IN ('ACTIVE', 'READY') THEN 'CANCELLED' ELSE initial END
+  FROM j WHERE step = 1
+  UNION ALL
+  SELECT j.cart_id, j.company, j.initial, j.step, j.call_id,
+         CASE WHEN j.initial IS NULL THEN 0 WHEN j.new <> 'CANCELLED' OR j.new IS NULL THEN 1
+              WHEN f.status IN ('ACTIVE', 'READY') THEN 1 ELSE 0 END,
+         CASE WHEN j.initial IS NULL THEN NULL WHEN j.new <> 'CANCELLED' OR j.new IS NULL THEN j.new
+              WHEN f.status IN ('ACTIVE', 'READY') THEN 'CANCELLED' ELSE f.status END
+  FROM fold f JOIN j ON j.cart_id IS NOT DISTINCT FROM f.cart_id AND j.company IS NOT DISTINCT FROM f.company
+   AND j.step = f.step + 1)
+SELECT call_id, cart_id, CAST(affected AS INTEGER) AS rows_affected, status AS status_after FROM fold
+"""
+
+REMOVE_LINES_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) call_id, cart_id, line_id, upper(trim(sku)) AS k FROM tool_calls
+           WHERE upper(trim(action)) = 'REMOVE'),
+c2 AS (SELECT * FROM c WHERE cart_id IN (SELECT cart_id FROM carts)),
+l AS (SELECT DISTINCT ON (cart_id, line_id) cart_id, line_id, upper(trim(sku)) AS k, bonus_origin_line FROM cart_lines),
+direct AS (SELECT c2.call_id, c2.cart_id, l.line_id FROM c2 JOIN l ON l.cart_id = c2.cart_id
+           WHERE c2.line_id IS NULL AND c2.k IS NOT NULL AND l.k = c2.k)
+SELECT DISTINCT * FROM (
+  SELECT c2.call_id, c2.cart_id, l.line_id FROM c2 JOIN l ON l.cart_id = c2.cart_id AND l.line_id = c2.line_id
+  UNION ALL SELECT * FROM direct
+  UNION ALL SELECT d.call_id, d.cart_id, l.line_id FROM direct d
+            JOIN l ON l.cart_id = d.cart_id AND l.bonus_origin_line = d.line_id
+  UNION ALL SELECT c2.call_id, c2.cart_id, l.line_id FROM c2 JOIN l ON l.cart_id = c2.cart_id
+            WHERE c2.line_id IS NULL AND c2.k IS NULL)
+"""
