@@ -103,3 +103,46 @@ JOIN a ON a.cart_id = l.cart_id
 LEFT JOIN p ON p.company = a.company AND p.k = upper(trim(l.sku))
 WHERE coalesce(p.any_active, 0) = 0
 """
+
+REPAIR_ORPHAN_LINES_SQL = f"""
+WITH o AS ({FIND_ORPHAN_LINES_SQL}),
+l AS (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines),
+removed AS (SELECT cart_id, count(*) AS removed_lines FROM o GROUP BY cart_id),
+rest AS (SELECT l.* FROM l WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.cart_id = l.cart_id AND o.line_id = l.line_id))
+SELECT r.cart_id, r.removed_lines,
+       CAST(coalesce(sum(rest.line_subtotal), 0) AS DECIMAL(38,4)) AS subtotal,
+       CAST(coalesce(sum(rest.line_discounts), 0) AS DECIMAL(38,4)) AS discounts_total,
+       CAST(coalesce(sum(rest.line_total), 0) AS DECIMAL(38,4)) AS total
+FROM removed r LEFT JOIN rest ON rest.cart_id = r.cart_id GROUP BY r.cart_id, r.removed_lines
+"""
+
+EXTEND_PROMOTIONS_SQL = """
+SELECT promo_id, end_date AS old_end,
+       CASE WHEN end_date < DATE '2026-12-31' THEN DATE '2026-12-31' ELSE end_date END AS new_end_date,
+       coalesce(end_date < DATE '2026-12-31', false) AS changed
+FROM promotions WHERE company = 'C01' AND active = 1
+"""
+
+BACKFILL_PORTFOLIO_PRICES_SQL = """
+WITH m AS (SELECT DISTINCT ON (company, sku) company, sku, unit_id FROM products
+           WHERE company = 'C01' AND coalesce(list_contains(portfolio_ids, 1), false)),
+have AS (SELECT DISTINCT trim(sku) AS k FROM prices WHERE company = 'C01' AND upper(trim(price_list)) = 'P60'),
+src AS (SELECT trim(sku) AS k, price FROM (
+          SELECT *, row_number() OVER (PARTITION BY company, price_list, sku
+                                       ORDER BY upper(trim(unit_id)), unit_id, price, conversion_factor) AS rn
+          FROM (SELECT DISTINCT * FROM prices WHERE company = 'C01' AND upper(trim(price_list)) = 'P1' AND price > 0))
+        WHERE rn = 1)
+SELECT m.company, 'P60' AS price_list, m.sku, m.unit_id, CAST(src.price AS DECIMAL(18,4)) AS price,
+       CAST(1 AS DECIMAL(18,4)) AS conversion_factor
+FROM m JOIN src ON src.k = trim(m.sku)
+WHERE trim(m.sku) NOT IN (SELECT k FROM have)
+"""
+
+CLONE_PRICES_SQL = """
+WITH skus AS (SELECT DISTINCT trim(s) AS k FROM (SELECT unnest(skus) AS s FROM promotions WHERE company = 'C01')),
+src AS (SELECT DISTINCT ON (trim(sku), unit_id) * FROM prices
+        WHERE company = 'C01' AND upper(trim(price_list)) = 'P1' AND price > 0 AND trim(sku) IN (SELECT k FROM skus)),
+have AS (SELECT DISTINCT trim(sku) AS k, unit_id FROM prices WHERE company = 'C01' AND upper(trim(price_list)) = 'P7')
+SELECT src.company, 'P7' AS price_list, src.sku, src.unit_id, src.price, src.conversion_factor
+FROM src WHERE NOT EXISTS (SELECT 1 FROM have WHERE have.k = trim(src.sku) AND have.unit_id = src.unit_id)
+"""
