@@ -381,3 +381,78 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT c2.call_id, c2.cart_id, l.line_id FROM c2 JOIN l ON l.cart_id = c2.cart_id
             WHERE c2.line_id IS NULL AND c2.k IS NULL)
 """
+
+
+def _preview_sql(lines_cte: str) -> str:
+    """Reference SQL of a promotion preview over the lines built by ``lines_cte``
+    (call_id, company, ck, sku, qty, line_subtotal)."""
+    from wholesail.plans.promotion_jobs import ELIGIBLE_PROMOTIONS_SQL
+    return f"""
+WITH el AS (SELECT * FROM ({ELIGIBLE_PROMOTIONS_SQL}) AS e),
+lines AS ({lines_cte}),
+ps AS (SELECT DISTINCT promo_id, company, trim(sku) AS sku
+       FROM (SELECT promo_id, company, unnest(skus) AS sku FROM promotions)),
+tr AS (SELECT promo_id, unnest(tiers) AS t FROM promotions),
+bn AS (SELECT promo_id, unnest(benefits) AS b FROM promotions),
+prod AS (SELECT DISTINCT ON (company, sku) * FROM products),
+names AS (SELECT DISTINCT ON (company, trim(sku)) company, trim(sku) AS k, name FROM prod),
+img AS (SELECT company, trim(sku) AS k, min(i.url) AS url
+        FROM (SELECT company, sku, unnest(images) AS i FROM prod)
+        WHERE coalesce(i.is_current, false) AND i.url IS NOT NULL GROUP BY ALL),
+cand AS (SELECT lines.*, ps.promo_id FROM lines
+         JOIN ps ON ps.company = lines.company AND ps.sku = trim(lines.sku)
+         JOIN el ON el.company = lines.company AND trim(el.customer_id) = lines.ck AND el.promo_id = ps.promo_id),
+tp AS (SELECT cand.*, tr.t.tier_id AS tier_id, tr.t.min_value AS min_value, tr.t.max_value AS max_value,
+              tr.t.per_each AS per_each,
+              CAST(CASE WHEN coalesce(tr.t.is_monetary, false) THEN cand.line_subtotal ELSE cand.qty END
+                   AS DECIMAL(18,4)) AS pv
+       FROM cand JOIN tr ON tr.promo_id = cand.promo_id),
+tm AS (SELECT *, row_number() OVER (PARTITION BY call_id, sku, qty, line_subtotal, company, promo_id
+                                    ORDER BY min_value DESC, tier_id) AS rn
+       FROM tp WHERE min_value <= pv AND (max_value IS NULL OR pv <= max_value))
+SELECT DISTINCT tm.call_id, tm.sku, CAST(tm.qty AS DECIMAL(18,4)) AS qty, tm.promo_id, p.name AS promo_name,
+       coalesce(p.public_description, p.description) AS description, tm.min_value AS range_from,
+       tm.max_value AS range_to, tm.per_each, bn.b.benefit_type AS benefit_type, bn.b.pct AS pct,
+       bn.b.bonus_sku AS bonus_sku, names.name AS bonus_name, img.url AS bonus_image, bn.b.free_qty AS free_qty,
+       CAST(CASE WHEN bn.b.benefit_type = 2 AND tm.per_each > 0
+                 THEN (CAST(tm.pv * 10000 AS HUGEINT) // CAST(tm.per_each * 10000 AS HUGEINT)) * bn.b.free_qty
+                 ELSE 0 END AS DECIMAL(38,4)) AS bonus_qty,
+       CAST(CASE WHEN bn.b.benefit_type = 1 AND tm.line_subtotal > 0
+                 THEN round(tm.line_subtotal * bn.b.pct * 0.01, 4) ELSE 0 END AS DECIMAL(18,4)) AS discount_amount
+FROM tm JOIN bn ON bn.promo_id = tm.promo_id AND bn.b.tier_id = tm.tier_id
+JOIN promotions p ON p.promo_id = tm.promo_id
+LEFT JOIN names ON names.company = tm.company AND names.k = trim(bn.b.bonus_sku)
+LEFT JOIN img ON img.company = tm.company AND img.k = trim(bn.b.bonus_sku)
+WHERE tm.rn = 1
+"""
+
+
+PREVIEW_CART_PROMOTIONS_SQL = _preview_sql("""
+  SELECT c.call_id, c.company, trim(c.customer_id) AS ck, l.sku, l.qty, l.line_subtotal
+  FROM (SELECT DISTINCT ON (call_id) * FROM tool_calls WHERE upper(trim(action)) = 'PROMO_CART') c
+  JOIN (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines) l ON l.cart_id = c.cart_id
+  WHERE upper(trim(l.line_type)) = 'SALE'""")
+
+PREVIEW_SKU_PROMOTIONS_SQL = _preview_sql("""
+  SELECT call_id, company, trim(customer_id) AS ck, trim(sku) AS sku, CAST(coalesce(qty, 0) AS DECIMAL(18,4)) AS qty,
+         CAST(0 AS DECIMAL(18,4)) AS line_subtotal
+  FROM (SELECT DISTINCT ON (call_id) * FROM tool_calls WHERE upper(trim(action)) = 'PROMO_SKU')""")
+
+CREATE_CARTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls WHERE upper(trim(action)) = 'START_CART'),
+cu AS (SELECT DISTINCT ON (company, customer_id) * FROM customers),
+pl AS (SELECT company, unnest(price_lists) AS l FROM companies),
+act AS (SELECT DISTINCT ON (company, upper(trim(l.price_list))) company, upper(trim(l.price_list)) AS k,
+               l.price_list AS code FROM pl WHERE l.active = 1),
+look AS (SELECT cu.company, trim(cu.customer_id) AS ck, cu.address, cu.tax_id, coalesce(act.code, 'P1') AS clist
+         FROM cu LEFT JOIN act ON act.company = cu.company AND act.k = upper(trim(cu.price_list))),
+h AS (SELECT c.*, upper(sha256(concat_ws('|', 'cart', c.company, CAST(c.call_id AS VARCHAR)))) AS hx FROM c)
+SELECT h.call_id,
+       substr(hx, 1, 8) || '-' || substr(hx, 9, 4) || '-' || substr(hx, 13, 4) || '-' || substr(hx, 17, 4) || '-'
+         || substr(hx, 21, 12) AS cart_id,
+       h.company, trim(h.customer_id) AS customer_id, h.store, h.store AS warehouse, look.clist AS price_list,
+       look.address, look.tax_id, CAST(0 AS DECIMAL(18,4)) AS subtotal, CAST(0 AS DECIMAL(18,4)) AS discounts_total,
+       CAST(0 AS DECIMAL(18,4)) AS total, 'ACTIVE' AS status, h.issued_at AS created_at,
+       h.issued_at + INTERVAL 7 DAY AS expires_at, 'FC' AS tx_type, '00001' AS billing_origin
+FROM h LEFT JOIN look ON look.company = h.company AND look.ck = trim(h.customer_id)
+"""
