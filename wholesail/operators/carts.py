@@ -74,28 +74,40 @@ def new_headers(calls: DataFrame, customers: DataFrame, catalog_lists: DataFrame
         F.lit(DEFAULT_TX_TYPE).alias("tx_type"), F.lit(DEFAULT_BILLING_ORIGIN).alias("billing_origin"))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the right side's key columns are dropped."""
+    l, r = left.alias("l"), right.alias("r")
+    cond = None
+    for k in keys:
+        e = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+        cond = e if cond is None else cond & e
+    right_cols = [] if how in ("left_anti", "left_semi") else [
+        F.col(f"r.{c}") for c in right.columns if c not in keys and c not in left.columns]
+    return l.join(r, cond, how).select(*[F.col(f"l.{c}") for c in left.columns], *right_cols)
+
+
 def start_carts(calls: DataFrame, carts: DataFrame, customers: DataFrame, catalog_lists: DataFrame) -> dict:
     """Get-or-create for start calls, taken per customer in call order.
 
     A customer's newest open cart (ACTIVE or link sent) is reused by all of
     their calls and set ACTIVE; without one, the customer's first call creates
-    a cart and the later calls reuse it. Returns ``outcomes`` (call_id,
-    cart_id, is_new), ``created`` headers and ``reopened`` (cart ids).
+    a cart and the later calls reuse it. Calls without a company or customer
+    form their own group. Returns ``outcomes`` (call_id, cart_id, is_new),
+    ``created`` headers and ``reopened`` (cart ids).
     """
+    key = ["company", "customer_key"]
     c = calls.select("call_id", "issued_at", "company", "customer_id", "store",
                      code("customer_id").alias("customer_key"))
     existing = latest_cart(carts, OPEN_STATUSES)
-    first = (c.groupBy("company", "customer_key")
-             .agg(F.min(order_key()).alias("first")))
-    firsts = first.select("company", "customer_key", F.col("first.call_id").alias("first_call"))
-    made = new_headers(c.join(existing, ["company", "customer_key"], "left_anti")
-                       .join(firsts, ["company", "customer_key"])
-                       .where(F.col("call_id") == F.col("first_call")).drop("first_call", "customer_key"),
+    firsts = (c.groupBy(*key).agg(F.min(order_key()).alias("first"))
+              .select(*key, F.col("first.call_id").alias("first_call")))
+    openers = c.join(firsts.select(F.col("first_call").alias("call_id")), "call_id", "left_semi")
+    made = new_headers(_join_null_safe(openers, existing, key, "left_anti").drop("customer_key"),
                        customers, catalog_lists)
-    per_customer = (firsts.join(existing, ["company", "customer_key"], "left")
+    per_customer = (_join_null_safe(firsts, existing, key, "left")
                     .join(made.select(F.col("call_id").alias("first_call"), F.col("cart_id").alias("new_id")),
                           "first_call", "left"))
-    outcomes = (c.join(per_customer, ["company", "customer_key"])
+    outcomes = (_join_null_safe(c, per_customer, key)
                 .select("call_id", F.coalesce("cart_id", "new_id").alias("cart_id"),
                         (F.col("cart_id").isNull() & (F.col("call_id") == F.col("first_call"))).alias("is_new")))
     reopened = per_customer.where(F.col("cart_id").isNotNull()).select("cart_id").distinct()

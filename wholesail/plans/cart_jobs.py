@@ -456,3 +456,22 @@ SELECT h.call_id,
        h.issued_at + INTERVAL 7 DAY AS expires_at, 'FC' AS tx_type, '00001' AS billing_origin
 FROM h LEFT JOIN look ON look.company = h.company AND look.ck = trim(h.customer_id)
 """
+
+GET_OR_CREATE_CARTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls WHERE upper(trim(action)) = 'START_CART'),
+ex AS (SELECT company, ck, cart_id FROM (
+         SELECT company, trim(customer_id) AS ck, cart_id,
+                row_number() OVER (PARTITION BY company, trim(customer_id) ORDER BY created_at DESC, cart_id) AS rn
+         FROM carts WHERE upper(trim(status)) IN ('ACTIVE', 'ENVIADO_WHATSAPP')) WHERE rn = 1),
+f AS (SELECT company, ck, call_id AS first_call FROM (
+        SELECT company, trim(customer_id) AS ck, call_id,
+               row_number() OVER (PARTITION BY company, trim(customer_id) ORDER BY issued_at, call_id) AS rn
+        FROM c) WHERE rn = 1),
+n AS (SELECT f.*, upper(sha256(concat_ws('|', 'cart', f.company, CAST(f.first_call AS VARCHAR)))) AS hx FROM f)
+SELECT c.call_id,
+       coalesce(ex.cart_id, substr(n.hx, 1, 8) || '-' || substr(n.hx, 9, 4) || '-' || substr(n.hx, 13, 4) || '-'
+                || substr(n.hx, 17, 4) || '-' || substr(n.hx, 21, 12)) AS cart_id,
+       ex.cart_id IS NULL AND c.call_id = n.first_call AS is_new
+FROM c JOIN n ON n.company IS NOT DISTINCT FROM c.company AND n.ck IS NOT DISTINCT FROM trim(c.customer_id)
+LEFT JOIN ex ON ex.company = c.company AND ex.ck = trim(c.customer_id)
+"""

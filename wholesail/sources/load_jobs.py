@@ -48,3 +48,12 @@ def load_tables(spark: SparkSession, location: str, target: str | None = None) -
     return spark.createDataFrame(
         [(n, r, w, r - w) for n, r, w in counts],
         "table_name string, rows_read bigint, rows_written bigint, rows_repeated bigint")
+
+
+# Reference SQL (DuckDB): the row counts the ingest reports.
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM {name}) AS BIGINT) AS rows_read, "
+    f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS BIGINT) AS rows_written, "
+    f"CAST((SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS BIGINT) "
+    f"AS rows_repeated"
+    for name in RAW_TABLES)
