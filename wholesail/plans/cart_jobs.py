@@ -475,3 +475,71 @@ SELECT c.call_id,
 FROM c JOIN n ON n.company IS NOT DISTINCT FROM c.company AND n.ck IS NOT DISTINCT FROM trim(c.customer_id)
 LEFT JOIN ex ON ex.company = c.company AND ex.ck = trim(c.customer_id)
 """
+
+ADD_LINES_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls WHERE upper(trim(action)) = 'ADD'),
+okc AS (SELECT c.call_id FROM c WHERE EXISTS (
+          SELECT 1 FROM products p WHERE p.company = c.company AND upper(trim(p.sku)) = upper(trim(c.sku))
+            AND upper(trim(p.active)) = 'S')),
+cu AS (SELECT DISTINCT company, customer_id, routes FROM customers),
+rt AS (SELECT company, customer_id, unnest(routes) AS r FROM cu),
+rs AS (SELECT company, trim(customer_id) AS ck, trim(r.store) AS store,
+              row_number() OVER (PARTITION BY company, customer_id ORDER BY r.route_id, trim(r.store)) AS rn
+       FROM rt WHERE r.store IS NOT NULL),
+prod AS (SELECT DISTINCT ON (company, sku) * FROM products),
+st AS (SELECT company, trim(lot.store) AS store, trim(sku) AS k, sum(lot.on_hand) AS on_hand
+       FROM (SELECT company, sku, unnest(stock) AS lot FROM prod) GROUP BY ALL),
+oc AS (SELECT company, trim(customer_id) AS ck, cart_id,
+              row_number() OVER (PARTITION BY company, trim(customer_id) ORDER BY created_at DESC, cart_id) AS rn
+       FROM carts WHERE upper(trim(status)) IN ('ACTIVE', 'ENVIADO_WHATSAPP')),
+cl AS (SELECT DISTINCT ON (cart_id, line_id) * FROM cart_lines),
+held AS (SELECT cart_id, trim(sku) AS k, sum(qty) AS held FROM cl GROUP BY ALL),
+j AS (SELECT c.call_id, c.issued_at, c.unit_price, trim(c.sku) AS k, oc.cart_id, c.qty, c.add_all,
+             coalesce(st.on_hand, 0) AS stock, coalesce(held.held, 0) AS in_cart
+      FROM c
+      LEFT JOIN rs ON rs.company = c.company AND rs.ck = trim(c.customer_id) AND rs.rn = 1
+      LEFT JOIN st ON st.company = c.company AND st.store = coalesce(rs.store, trim(c.store)) AND st.k = trim(c.sku)
+      LEFT JOIN oc ON oc.company = c.company AND oc.ck = trim(c.customer_id) AND oc.rn = 1
+      LEFT JOIN held ON held.cart_id = oc.cart_id AND held.k = trim(c.sku)),
+r AS (SELECT *, CASE WHEN coalesce(add_all, false) THEN greatest(0, stock - in_cart) ELSE coalesce(qty, 0) END
+                  AS requested FROM j),
+acc AS (SELECT * FROM r WHERE requested > 0 AND in_cart + requested <= stock AND cart_id IS NOT NULL
+        AND call_id IN (SELECT call_id FROM okc)),
+g AS (SELECT cart_id, k, sum(requested) AS add_qty,
+             arg_max(unit_price, (issued_at, call_id)) FILTER (WHERE unit_price IS NOT NULL) AS new_price,
+             min((issued_at, call_id)) AS first FROM acc GROUP BY ALL),
+sale AS (SELECT cart_id, trim(sku) AS k, line_id, sku, qty, unit_price,
+                row_number() OVER (PARTITION BY cart_id, trim(sku) ORDER BY line_id) AS rn
+         FROM cl WHERE upper(trim(line_type)) = 'SALE'),
+lastl AS (SELECT cart_id, max(line_id) AS last_id FROM cl GROUP BY cart_id),
+m AS (SELECT g.*, s.line_id AS eline, s.sku AS esku, s.qty AS eqty, s.unit_price AS eprice, lastl.last_id
+      FROM g LEFT JOIN sale s ON s.cart_id = g.cart_id AND s.k = g.k AND s.rn = 1
+      LEFT JOIN lastl ON lastl.cart_id = g.cart_id),
+nr AS (SELECT *, row_number() OVER (PARTITION BY cart_id, eline IS NULL ORDER BY first) AS rk FROM m)
+SELECT cart_id, CAST(CASE WHEN eline IS NOT NULL THEN eline ELSE coalesce(last_id, 0) + rk END AS INTEGER) AS line_id,
+       coalesce(esku, k) AS sku, CAST(coalesce(eqty, 0) + add_qty AS DECIMAL(38,4)) AS qty,
+       CAST(coalesce(new_price, eprice, 0) AS DECIMAL(18,4)) AS unit_price,
+       CAST((coalesce(eqty, 0) + add_qty) * coalesce(new_price, eprice, 0) AS DECIMAL(38,4)) AS line_subtotal
+FROM nr
+"""
+
+
+def _apply_chosen_sql() -> str:
+    from wholesail.plans.promotion_jobs import APPLY_PROMOTIONS_SQL
+    plain_cand = """cand AS (SELECT sl.cart_id, sl.line_id, sl.qty, sl.line_subtotal, ps.promo_id
+         FROM sl JOIN ps ON ps.company = sl.company AND ps.sku = trim(sl.sku)
+         JOIN el ON el.company = sl.company AND el.customer_id = sl.customer_id AND el.promo_id = ps.promo_id),"""
+    assert plain_cand in APPLY_PROMOTIONS_SQL
+    chosen_cand = f"""ch AS ({SET_CHOSEN_PROMOTIONS_SQL}),
+valid AS (SELECT sl.cart_id, sl.line_id, ch.promo_id AS chosen FROM sl
+          JOIN ch ON ch.cart_id = sl.cart_id AND ch.sku = trim(sl.sku)
+          JOIN el ON el.company = sl.company AND el.customer_id = sl.customer_id AND el.promo_id = ch.promo_id),
+cand AS (SELECT sl.cart_id, sl.line_id, sl.qty, sl.line_subtotal, ps.promo_id
+         FROM sl JOIN ps ON ps.company = sl.company AND ps.sku = trim(sl.sku)
+         JOIN el ON el.company = sl.company AND el.customer_id = sl.customer_id AND el.promo_id = ps.promo_id
+         LEFT JOIN valid v ON v.cart_id = sl.cart_id AND v.line_id = sl.line_id
+         WHERE v.chosen IS NULL OR ps.promo_id = v.chosen),"""
+    return APPLY_PROMOTIONS_SQL.replace(plain_cand, chosen_cand)
+
+
+APPLY_CHOSEN_PROMOTIONS_SQL = _apply_chosen_sql()
