@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.functions.codes import code, empty_to_null, is_yes, status_in, ucode
+from wholesail.functions.joins import join_null_safe
 from wholesail.functions.money import MONEY, SUM
 
 OPEN_STATUSES = ("ACTIVE", "ENVIADO_WHATSAPP")
@@ -74,18 +75,6 @@ def new_headers(calls: DataFrame, customers: DataFrame, catalog_lists: DataFrame
         F.lit(DEFAULT_TX_TYPE).alias("tx_type"), F.lit(DEFAULT_BILLING_ORIGIN).alias("billing_origin"))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; the right side's key columns are dropped."""
-    l, r = left.alias("l"), right.alias("r")
-    cond = None
-    for k in keys:
-        e = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
-        cond = e if cond is None else cond & e
-    right_cols = [] if how in ("left_anti", "left_semi") else [
-        F.col(f"r.{c}") for c in right.columns if c not in keys and c not in left.columns]
-    return l.join(r, cond, how).select(*[F.col(f"l.{c}") for c in left.columns], *right_cols)
-
-
 def start_carts(calls: DataFrame, carts: DataFrame, customers: DataFrame, catalog_lists: DataFrame) -> dict:
     """Get-or-create for start calls, taken per customer in call order.
 
@@ -102,12 +91,12 @@ def start_carts(calls: DataFrame, carts: DataFrame, customers: DataFrame, catalo
     firsts = (c.groupBy(*key).agg(F.min(order_key()).alias("first"))
               .select(*key, F.col("first.call_id").alias("first_call")))
     openers = c.join(firsts.select(F.col("first_call").alias("call_id")), "call_id", "left_semi")
-    made = new_headers(_join_null_safe(openers, existing, key, "left_anti").drop("customer_key"),
+    made = new_headers(join_null_safe(openers, existing, key, "left_anti").drop("customer_key"),
                        customers, catalog_lists)
-    per_customer = (_join_null_safe(firsts, existing, key, "left")
+    per_customer = (join_null_safe(firsts, existing, key, "left")
                     .join(made.select(F.col("call_id").alias("first_call"), F.col("cart_id").alias("new_id")),
                           "first_call", "left"))
-    outcomes = (_join_null_safe(c, per_customer, key)
+    outcomes = (join_null_safe(c, per_customer, key)
                 .select("call_id", F.coalesce("cart_id", "new_id").alias("cart_id"),
                         (F.col("cart_id").isNull() & (F.col("call_id") == F.col("first_call"))).alias("is_new")))
     reopened = per_customer.where(F.col("cart_id").isNotNull()).select("cart_id").distinct()
