@@ -3,7 +3,6 @@
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import cart, customer, line, node, promo, tables
 from wholesail.operators import promotions as P
