@@ -263,13 +263,24 @@ def _tier_matches(candidates: DataFrame, promotions: DataFrame) -> DataFrame:
             .where(_matches(F.col("pivot"))))
 
 
-def best_discounts(lines: DataFrame, promotions: DataFrame, eligible: DataFrame) -> DataFrame:
+def line_tier_matches(lines: DataFrame, promotions: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Every (line, eligible promotion on its SKU, matching tier) with the pivot.
+
+    Both the discount and the bonus rules start from this range join, so a
+    repricing job can store it once and feed it to both.
+    """
+    return _tier_matches(_eligible_line_promos(lines, promotions, eligible), promotions)
+
+
+def best_discounts(lines: DataFrame, promotions: DataFrame, eligible: DataFrame,
+                   matches: DataFrame | None = None) -> DataFrame:
     """Highest positive percent per SALE line among eligible, tier-matching benefits.
 
     A benefit bound to a tier needs that tier to match; one without a tier
     accepts any matching tier. Ties go to the smallest promotion id.
+    ``matches`` may pass a stored ``line_tier_matches`` result.
     """
-    cand = _tier_matches(_eligible_line_promos(lines, promotions, eligible), promotions)
+    cand = matches if matches is not None else line_tier_matches(lines, promotions, eligible)
     ben = (promo_benefits(promotions)
            .where((F.col("benefit_type") == PERCENT_DISCOUNT) & (F.col("pct") > 0))
            .select("promo_id", "benefit_tier", "pct"))
@@ -294,14 +305,15 @@ def discount_ledger(discounts: DataFrame) -> DataFrame:
         F.col("promo_name").alias("note"), F.lit("P").alias("state"))
 
 
-def bonus_winners(lines: DataFrame, promotions: DataFrame, eligible: DataFrame) -> DataFrame:
+def bonus_winners(lines: DataFrame, promotions: DataFrame, eligible: DataFrame,
+                  matches: DataFrame | None = None) -> DataFrame:
     """The single largest free-goods bonus per SALE line.
 
     Per benefit, the highest matching tier it allows is taken first and only
     then must have ``per_each > 0``; so a bonus bound to a tier the line does
     not reach never applies through a lower tier.
     """
-    cand = _tier_matches(_eligible_line_promos(lines, promotions, eligible), promotions)
+    cand = matches if matches is not None else line_tier_matches(lines, promotions, eligible)
     ben = (promo_benefits(promotions)
            .where((F.col("benefit_type") == FREE_GOODS) & (F.col("free_qty") > 0))
            .select("promo_id", "benefit_pos", "benefit_tier", "bonus_sku", "free_qty"))
@@ -323,9 +335,9 @@ def bonus_winners(lines: DataFrame, promotions: DataFrame, eligible: DataFrame)
 
 
 def best_bonuses(lines: DataFrame, all_lines: DataFrame, promotions: DataFrame,
-                 eligible: DataFrame) -> DataFrame:
+                 eligible: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Bonus winners as new BONUS lines numbered after the cart's last non-BONUS line."""
-    winners = bonus_winners(lines, promotions, eligible)
+    winners = bonus_winners(lines, promotions, eligible, matches)
     last = (all_lines.where(F.coalesce(ucode("line_type") != "BONUS", F.lit(True)))
             .groupBy("cart_id").agg(F.max("line_id").alias("last_line")))
     w = Window.partitionBy("cart_id").orderBy("line_id")
@@ -362,9 +374,9 @@ def reprice(carts: DataFrame, cart_lines: DataFrame, promotions: DataFrame, elig
     promotion. Returns ``lines`` (repriced lines of these carts), ``discounts``
     (best discount rows), ``bonuses`` (new BONUS lines) and ``ledger``.
 
-    ``store(name, df) -> df`` may persist the discount and bonus tables (for
-    example by writing and reading them back) so the three results that use
-    them do not each recompute eligibility and tier matching.
+    ``store(name, df) -> df`` may persist the tier matches and the discount
+    and bonus tables (for example by writing and reading them back) so the
+    results that use them do not each recompute eligibility and tier matching.
     """
     store = store or (lambda name, df: df)
     active = carts.where(status_in("status", "ACTIVE")).select("cart_id", "company", "customer_id")
@@ -373,8 +385,9 @@ def reprice(carts: DataFrame, cart_lines: DataFrame, promotions: DataFrame, elig
     sale = (kept.where(ucode("line_type") == "SALE").join(active, "cart_id")
             .withColumn("sku_key", code("sku")))
     elig = eligible if chosen is None else _apply_choices(sale, promotions, eligible, chosen)
-    discounts = store("discounts", best_discounts(sale, promotions, elig))
-    bonuses = store("bonuses", best_bonuses(sale, kept, promotions, elig))
+    matches = store("tier_matches", line_tier_matches(sale, promotions, elig))
+    discounts = store("discounts", best_discounts(sale, promotions, elig, matches))
+    bonuses = store("bonuses", best_bonuses(sale, kept, promotions, elig, matches))
     zero = F.lit(0).cast(MONEY)
     is_sale = ucode("line_type") == "SALE"
     repriced = (kept.join(discounts.select("cart_id", "line_id", F.col("amount").alias("d_amount"),

@@ -32,18 +32,22 @@ class Tables:
         self.location = location
         self._overrides = dict(overrides or {})
         self._derived: dict[str, DataFrame] = {}
+        self._depends: dict[str, frozenset[str] | None] = {}
 
-    def derived(self, name: str, build) -> DataFrame:
+    def derived(self, name: str, build, depends: tuple[str, ...] | None = None) -> DataFrame:
         """A derived table computed once per bundle and stored in the work folder.
 
         Jobs that read the same intermediate result from several branches
         (hierarchy closure, customer lookups, catalogs) read it back from
         storage instead of planning and computing its lineage once per branch.
+        ``depends`` names the raw tables it is built from; a bundle made by
+        ``replace`` keeps it when none of those tables was swapped.
         """
         if name not in self._derived:
             from wholesail.session import new_output_dir
             from wholesail.sources.sinks import write_and_reload
             self._derived[name] = write_and_reload(self.spark, build(), new_output_dir(self.spark, name))
+            self._depends[name] = frozenset(depends) if depends is not None else None
         return self._derived[name]
 
     @classmethod
@@ -55,17 +59,24 @@ class Tables:
         """A copy of this bundle where some tables are swapped for new snapshots."""
         merged = dict(self._overrides)
         merged.update(frames)
-        return Tables(self.spark, self.location, merged)
+        nxt = Tables(self.spark, self.location, merged)
+        for name, df in self._derived.items():
+            deps = self._depends.get(name)
+            if deps is not None and not deps & set(frames):
+                nxt._derived[name] = df
+                nxt._depends[name] = deps
+        return nxt
 
     def closure(self) -> DataFrame:
         """Ancestor closure of the hierarchy (stored once per bundle)."""
         from wholesail.operators.promotions import hierarchy_ancestors
-        return self.derived("hierarchy_closure", lambda: hierarchy_ancestors(self.hierarchy_nodes))
+        return self.derived("hierarchy_closure", lambda: hierarchy_ancestors(self.hierarchy_nodes),
+                            depends=("hierarchy_nodes",))
 
     def customer_lookup(self) -> DataFrame:
         """Per-customer store, lists and portfolio (stored once per bundle)."""
         from wholesail.operators.customers import customer_lookup
-        return self.derived("customer_lookup", lambda: customer_lookup(self))
+        return self.derived("customer_lookup", lambda: customer_lookup(self), depends=("customers", "companies"))
 
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
