@@ -146,3 +146,17 @@ have AS (SELECT DISTINCT trim(sku) AS k, unit_id FROM prices WHERE company = 'C0
 SELECT src.company, 'P7' AS price_list, src.sku, src.unit_id, src.price, src.conversion_factor
 FROM src WHERE NOT EXISTS (SELECT 1 FROM have WHERE have.k = trim(src.sku) AND have.unit_id = src.unit_id)
 """
+
+ENSURE_PROMOTION_TARGETS_SQL = """
+WITH p AS (SELECT * FROM promotions WHERE company = 'C01' AND customer_id IS NULL),
+a AS (SELECT promo_id, unnest(assignments) AS asg FROM p),
+f AS (SELECT promo_id, min(asg.assignment_id) AS aid FROM a GROUP BY promo_id),
+tg AS (SELECT a.promo_id, unnest(a.asg.targets) AS t FROM a JOIN f ON f.promo_id = a.promo_id
+       AND f.aid = a.asg.assignment_id),
+existing AS (SELECT DISTINCT promo_id, t.node_id AS node_id, t.target_type AS target_type FROM tg),
+has AS (SELECT promo_id FROM existing WHERE node_id = 1 AND target_type = 7)
+SELECT promo_id, CAST(node_id AS BIGINT) AS node_id, CAST(target_type AS INTEGER) AS target_type, false AS added
+FROM existing
+UNION ALL
+SELECT promo_id, CAST(1 AS BIGINT), CAST(7 AS INTEGER), true FROM p WHERE promo_id NOT IN (SELECT promo_id FROM has)
+"""
