@@ -37,13 +37,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). When neither is set, a fresh folder is created and registered so
-    later calls and ``DataFrame.checkpoint()`` use the same place.
+    folder). When neither is set and the session runs in local mode, a fresh
+    folder is created and registered so later calls and
+    ``DataFrame.checkpoint()`` use the same place; on a cluster a missing
+    setting is an error, since a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="wholesail-work-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
