@@ -56,3 +56,18 @@ def test_no_tenant_leaks_in_eligibility(spark, sf001):
     elig = promotion_jobs.eligible_for(t, t.unique_customers())
     promos = t.promotions.select("promo_id", F.col("company").alias("promo_company"))
     assert elig.join(promos, "promo_id").where(F.col("company") != F.col("promo_company")).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from wholesail.plans import cart_jobs, customer_jobs, message_jobs
+    jobs = [message_jobs.filter_messages, customer_jobs.purchase_history, cart_jobs.resumable_carts,
+            cart_jobs.check_stock]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        runs = []
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            runs.append([sorted(tuple(map(str, r)) for r in job(spark, sf001).collect()) for job in jobs])
+        assert runs[0] == runs[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -11,6 +11,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from builders import cart, line, product, promo, tables
+from wholesail.functions.codes import wall_clock
 from wholesail.operators import carts as T
 from wholesail.operators import maintenance as M
 from wholesail.operators import templates as TP
@@ -88,13 +89,13 @@ def test_patch_and_delete_carts(spark):
         [(1, dt.datetime(2026, 6, 1), "K1", "READY", None), (2, dt.datetime(2026, 6, 2), "K1", None, D("9")),
          (3, dt.datetime(2026, 6, 1), "K9", "READY", None)],
         "call_id bigint, issued_at timestamp_ntz, cart_id string, status string, total decimal(18,4)")
-    res = T.patch_carts(t.carts, cmds, F.lit(NOW))
+    res = T.patch_carts(t.carts, cmds, wall_clock(NOW))
     k1 = res["carts"].where("cart_id = 'K1'").first()
     assert (k1.status, k1.total) == ("READY", D("9.0000"))
     assert {r.call_id: r.rows_affected for r in res["outcomes"].collect()} == {1: 1, 2: 1, 3: 0}
     lcmd = spark.createDataFrame([(1, dt.datetime(2026, 6, 1), "K1", 1, D("5"))],
                                  "call_id bigint, issued_at timestamp_ntz, cart_id string, line_id int, qty decimal(18,4)")
-    pl = T.patch_lines(t.cart_lines, lcmd, F.lit(NOW))["cart_lines"].where("cart_id = 'K1'").first()
+    pl = T.patch_lines(t.cart_lines, lcmd, wall_clock(NOW))["cart_lines"].where("cart_id = 'K1'").first()
     assert pl.qty == D("5.0000") and pl.line_subtotal == D("20.0000")
     ledger = spark.createDataFrame([("K1", 1, 1, "1", 5, 1, D("1"), D("1"), "5", "n", "P")], schemas.CART_DISCOUNTS)
     dels = spark.createDataFrame([(1, "K1", "C01"), (2, "K2", "C02")], "call_id bigint, cart_id string, company string")

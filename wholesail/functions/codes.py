@@ -47,3 +47,14 @@ def empty_to_null(c) -> Column:
     """Trimmed text, with the empty string meaning 'none'."""
     t = F.trim(col_(c))
     return F.when(t != "", t)
+
+
+def wall_clock(value) -> Column:
+    """A timestamp without time zone for a fixed wall-clock time.
+
+    ``F.lit(datetime)`` builds a zoned timestamp, which shifts with the session
+    time zone when compared with or cast to the tables' zone-less timestamps;
+    casting the text form does not.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")

@@ -10,16 +10,18 @@ max-by-order aggregates or running windows per cart instead of loops.
 
 from __future__ import annotations
 
+import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wholesail.functions.codes import code, is_yes, status_in, ucode
+from wholesail.functions.codes import code, is_yes, status_in, ucode, wall_clock
 from wholesail.functions.joins import join_null_safe
 from wholesail.functions.money import MONEY, SUM
 
 OPEN_STATUSES = ("ACTIVE", "ENVIADO_WHATSAPP")
+_ORIGIN = datetime.datetime(2000, 1, 1)
 CANCELLABLE = ("ACTIVE", "READY")
 CART_LIFETIME_DAYS = 7
 DEFAULT_TX_TYPE = "FC"
@@ -48,8 +50,9 @@ def latest_cart(carts: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
     ``min_by`` over (newest first, then id) is a hash aggregate with a map-side
     partial step, so a customer with very many carts is still cheap.
     """
-    newest_first = F.struct((-F.unix_micros(F.col("created_at").cast("timestamp"))).alias("t"),
-                            F.col("cart_id").alias("id"))
+    # Microseconds since a fixed wall-clock origin: no time zone is involved.
+    micros = F.timestamp_diff("MICROSECOND", wall_clock(_ORIGIN), F.col("created_at"))
+    newest_first = F.struct((-micros).alias("t"), F.col("cart_id").alias("id"))
     return (carts.where(status_in("status", *statuses))
             .groupBy("company", code("customer_id").alias("customer_key"))
             .agg(F.min_by("cart_id", newest_first).alias("cart_id")))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wholesail.functions.codes import code, status_in, ucode
+from wholesail.functions.codes import code, status_in, ucode, wall_clock
 from wholesail.operators import carts as T
 from wholesail.operators import catalog as K
 from wholesail.operators import promotions as P
@@ -111,7 +111,7 @@ def add_lines(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     out = new_output_dir(spark, "add_lines")
     merged = write_and_reload(spark, _merged_lines(t, t.calls("ADD")), f"{out}/merged")
-    lines = T.merge_lines(t.unique_cart_lines(), merged, F.lit(CLOCK))
+    lines = T.merge_lines(t.unique_cart_lines(), merged, wall_clock(CLOCK))
     reprice_touched(t, lines, merged.select("cart_id").distinct(), "add_lines_repricing")
     return merged.drop("is_new")
 
@@ -130,7 +130,7 @@ def remove_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def resumable_carts(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    return T.resumable_carts(t.calls("LINK"), t.carts, F.lit(CLOCK))
+    return T.resumable_carts(t.calls("LINK"), t.carts, wall_clock(CLOCK))
 
 
 def line_savings(spark: SparkSession, location: str) -> DataFrame:
@@ -216,7 +216,7 @@ def add_products(spark: SparkSession, location: str) -> DataFrame:
     t2 = t.replace(carts=carts)
     checked = write_and_reload(spark, _check(t2, adds), f"{out}/checked")
     merged = write_and_reload(spark, _merged_lines(t2, adds), f"{out}/merged")
-    lines = T.merge_lines(t2.unique_cart_lines(), merged, F.lit(CLOCK))
+    lines = T.merge_lines(t2.unique_cart_lines(), merged, wall_clock(CLOCK))
     repriced = reprice_touched(t2, lines, merged.select("cart_id").distinct(), "add_products_repricing")
     totals = P.cart_totals(carts.join(merged.select("cart_id").distinct(), "cart_id", "left_semi"), repriced)
     ok = T.validate_skus(adds, t.unique_products())
