@@ -71,3 +71,23 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert runs[0] == runs[1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_approximate_counts_stay_within_five_percent(spark, sf001):
+    from wholesail.operators import messaging as M
+    from wholesail.operators import recommend as R
+    from wholesail.plans import customer_jobs, message_jobs
+    from wholesail.functions.codes import not_voided
+    t = Tables(spark, sf001)
+    approx = customer_jobs.approx_buyers_per_sku(spark, sf001)
+    inv = t.invoices.where((F.col("invoiced_at") >= R.since(customer_jobs.REFERENCE_TIME, 12)) & not_voided("status"))
+    exact = (R.sales_lines(inv, t.invoice_lines.where(not_voided("status")))
+             .groupBy("company", "sku").agg(F.countDistinct("customer_id").alias("exact")))
+    joined = approx.join(exact, ["company", "sku"], "full")
+    assert joined.where(F.col("approx_buyers").isNull() | F.col("exact").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("approx_buyers") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+    senders = message_jobs.daily_senders_approx(spark, sf001)
+    exact_s = (M.filter_messages(t.webhook_events).groupBy("phone_number_id", F.to_date("sent_at").alias("day"))
+               .agg(F.countDistinct("sender").alias("exact")))
+    js = senders.join(exact_s, ["phone_number_id", "day"], "full")
+    assert js.where(F.abs(F.col("approx_senders") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
