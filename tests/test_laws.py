@@ -91,3 +91,13 @@ def test_approximate_counts_stay_within_five_percent(spark, sf001):
                .agg(F.countDistinct("sender").alias("exact")))
     js = senders.join(exact_s, ["phone_number_id", "day"], "full")
     assert js.where(F.abs(F.col("approx_senders") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+
+
+def test_repricing_survives_repartitioning(spark, sf001):
+    t = Tables(spark, sf001)
+    lines, _, elig = promotion_jobs.pricing_inputs(t)
+    runs = []
+    for n in (1, 16):
+        res = P.reprice(t.carts.repartition(n), lines.repartition(n, "sku"), t.promotions, elig.repartition(n))
+        runs.append(sorted(map(tuple, res["lines"].select(*COLS).collect())))
+    assert runs[0] and runs[0] == runs[1]
