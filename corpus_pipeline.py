@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wholesail.llm import jobs, language_id, packing, secret_scan
+from wholesail.llm import jobs, language_id, near_duplicates, packing, secret_scan
 from wholesail.llm.spans import blank_out
 from wholesail.session import new_output_dir
 from wholesail.sources.sinks import write_and_reload
@@ -22,6 +22,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id; of rows with one id, one stays."""
+    found = near_duplicates.group_near_duplicates(docs)
+    kept = found.where("kept").select(F.col("doc_id").alias("kept_id")).distinct().hint("shuffle_hash")
+    left = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    ids = docs.where("doc_id is not null").agg(F.count("*"), F.countDistinct("doc_id")).first()
+    if ids[0] == ids[1]:
+        return left
+    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(left.where("doc_id is null"))
+
+
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by its kind."""
     at = docs.columns.index("text")
@@ -42,6 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 STAGES = [
     ("known languages", keep_known_languages),
+    ("one of each group", keep_one_of_each_group),
     ("secrets blanked out", blank_out_secrets),
     ("packed sequences", pack_sequences),
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wholesail.llm import language_id as languages
-from wholesail.llm import packing, personal_data, piece_encoding, secret_scan, url_rules
+from wholesail.llm import near_duplicates, packing, personal_data, piece_encoding, secret_scan, url_rules
 
 #: Hosts (with their subdomains) and paths that are allowed or blocked whatever else is known of a URL.
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -55,6 +55,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.find_secrets(_table(spark, folder, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL of every page is allowed or blocked."""
     return url_rules.judge_urls(_table(spark, folder, "pages"), SITE_RULES)
