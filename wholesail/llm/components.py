@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,18 @@ from wholesail.session import new_output_dir
 from wholesail.sources.sinks import write_and_reload
 
 
+def local_groups(linked: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric matrix of links the first row that is reachable."""
+    labels = np.arange(len(linked))
+    linked = linked | np.eye(len(linked), dtype=bool)
+    while True:
+        lower = np.where(linked, labels, len(labels)).min(axis=1)
+        lower = lower[lower]
+        if (lower == labels).all():
+            return labels
+        labels = lower
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id that is reachable) of every id in ``links`` (``a``, ``b``).
 

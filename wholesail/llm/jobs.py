@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wholesail.llm import language_id as languages
-from wholesail.llm import near_duplicates, packing, personal_data, piece_encoding, secret_scan, url_rules
+from wholesail.llm import (near_duplicates, near_vectors, packing, personal_data, piece_encoding, secret_scan, top_k,
+                           url_rules)
+from wholesail.llm.vectors import is_finite
 
 #: Hosts (with their subdomains) and paths that are allowed or blocked whatever else is known of a URL.
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -44,6 +46,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_pieces(pieces)
 
 
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.9."""
+    return near_vectors.link_near_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, in whole 64ths, for every twentieth embedding."""
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    rows = _table(spark, folder, "embeddings").where(is_finite(F.col("embedding"))).select(
+        F.col("vec_id").alias("id"), whole.alias("vector"))
+    found = top_k.search_top_k(rows, rows.where("id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")

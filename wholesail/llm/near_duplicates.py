@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wholesail.llm.arrow_text import slices, with_columns
-from wholesail.llm.components import connected_components
+from wholesail.llm.components import connected_components, local_groups
 from wholesail.llm.shingles import mixed, shingle_sets, signature
 from wholesail.session import new_output_dir
 from wholesail.sources.sinks import write_and_reload
@@ -74,18 +74,6 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
-def local_groups(linked: np.ndarray) -> np.ndarray:
-    """For every row of a symmetric matrix of links the first row that is reachable."""
-    labels = np.arange(len(linked))
-    linked = linked | np.eye(len(linked), dtype=bool)
-    while True:
-        lower = np.where(linked, labels, len(labels)).min(axis=1)
-        lower = lower[lower]
-        if (lower == labels).all():
-            return labels
-        labels = lower
-
-
 def _compare(cells: DataFrame, sets: DataFrame, percent: int, shingles: int) -> DataFrame:
     """Compares the documents of each cell (``cell``, ``id``); returns links that connect what is similar there."""
     tasks = max(LEAST_TASKS, -(-shingles // TASK_SHINGLES))
