@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wholesail.llm import language_id as languages
-from wholesail.llm import (near_duplicates, near_vectors, packing, personal_data, piece_encoding, secret_scan, top_k,
-                           url_rules)
+from wholesail.llm import (language_model, near_duplicates, near_vectors, packing, personal_data, piece_encoding,
+                           secret_scan, top_k, url_rules)
 from wholesail.llm.vectors import is_finite
 
 #: Hosts (with their subdomains) and paths that are allowed or blocked whatever else is known of a URL.
@@ -71,6 +71,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.find_secrets(_table(spark, folder, "documents"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; a seventh of them is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_table(spark, folder, "documents"), held_out, language_model.stored_together())
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
