@@ -23,9 +23,10 @@ def local_groups(linked: np.ndarray) -> np.ndarray:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (the smallest id that is reachable) of every id in ``links`` (``a``, ``b``).
+    """``id`` and ``component``, the smallest id that is reachable, from ``links`` (``a``, ``b``).
 
-    Ids without a link to another id do not appear. In each round, every id
+    Ids that are the smallest of their component, such as those without a link
+    to another id, do not appear. In each round, every id
     hands its neighbours over to the smallest of them (first the larger ones,
     then the smaller ones), until each component is a star around its smallest
     id; the number of rounds grows with the logarithm of the longest chain.
