@@ -31,7 +31,7 @@ END = 0
 DISCOUNT = 0.75
 
 
-def stored_together(rows: int = 1024) -> Column:
+def stored_together(rows: int = 4096) -> Column:
     """A shard of each row of a Parquet table: so many rows that stand next to each other in one file."""
     return F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows))
 
