@@ -127,7 +127,9 @@ def set_cart_status(calls: DataFrame, carts: DataFrame) -> DataFrame:
     target = carts.select("cart_id", "company", ucode("status").alias("initial"))
     c = (calls.select("call_id", "issued_at", "cart_id", "company", ucode("status").alias("new"))
          .join(target, ["cart_id", "company"], "left"))
-    matched = c
+    matched = c.where(F.col("initial").isNotNull())
+    unmatched = c.where(F.col("initial").isNull()).select(
+        "call_id", "cart_id", F.lit(0).alias("rows_affected"), F.lit(None).cast("string").alias("status_after"), "issued_at")
     is_cancel = F.coalesce(F.col("new") == "CANCELLED", F.lit(False))
     w = (Window.partitionBy("cart_id", "company").orderBy("issued_at", "call_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -141,13 +143,12 @@ def set_cart_status(calls: DataFrame, carts: DataFrame) -> DataFrame:
              .withColumn("cancel_no", F.sum(F.col("is_cancel").cast("int")).over(w2)))
     base_of_segment = F.when(F.col("segment") == 0, F.col("initial")).otherwise(F.col("base"))
     cancellable = F.coalesce(base_of_segment.isin(*CANCELLABLE), F.lit(False))
-    known = F.col("initial").isNotNull()
-    affected = F.when(~known, 0).when(~F.col("is_cancel"), 1) \
+    affected = F.when(~F.col("is_cancel"), 1) \
         .when((F.col("cancel_no") == 1) & cancellable, 1).otherwise(0)
-    after = F.when(~known, F.lit(None)).when(~F.col("is_cancel"), F.col("new")) \
+    after = F.when(~F.col("is_cancel"), F.col("new")) \
         .when(cancellable, F.lit("CANCELLED")).otherwise(base_of_segment)
     return steps.select("call_id", "cart_id", affected.cast("int").alias("rows_affected"),
-                        after.alias("status_after"), "issued_at")
+                        after.alias("status_after"), "issued_at").unionByName(unmatched)
 
 
 def validate_skus(calls: DataFrame, products: DataFrame) -> DataFrame:
@@ -190,6 +191,36 @@ def check_stock(calls: DataFrame, carts: DataFrame, cart_lines: DataFrame, route
                     ((requested > 0) & (in_cart + requested <= stock_v)).alias("accepted"))
 
 
+def judge_in_order(checked: DataFrame) -> DataFrame:
+    """``check_stock`` rows judged one after the other within each cart and SKU.
+
+    ``checked`` also has ``issued_at``, ``add_all`` and ``ok`` (the SKU is sold).
+    What earlier requests got counts as held, so together they never exceed the
+    stock. A fold over the ordered requests of one cart and SKU, which are few,
+    carries the quantity held; calls without a cart are each judged alone.
+    """
+    held = F.col("in_cart").cast(SUM)
+    request = F.struct("issued_at", "call_id", "requested", "add_all", "ok", "in_cart")
+    outcome = "array<struct<call_id:bigint,in_cart:decimal(38,4),requested:decimal(38,4),accepted:boolean>>"
+
+    def judge(state: Column, r: Column) -> Column:
+        asked = F.when(F.coalesce(r["add_all"], F.lit(False)), F.greatest(F.lit(0).cast(SUM), F.col("stock") - state["held"])) \
+            .otherwise(r["requested"]).cast(SUM)
+        fits = r["ok"] & (asked > 0) & (state["held"] + asked <= F.col("stock"))
+        after = F.when(fits, state["held"] + asked).otherwise(state["held"]).cast(SUM)
+        row = F.struct(r["call_id"].alias("call_id"), state["held"].alias("in_cart"), asked.alias("requested"),
+                       fits.alias("accepted"))
+        return F.struct(after.alias("held"), F.concat(state["rows"], F.array(row)).cast(outcome).alias("rows"))
+
+    alone = F.when(F.col("cart_id").isNull(), F.col("call_id"))
+    groups = checked.groupBy("cart_id", "sku_key", alone.alias("alone")).agg(
+        F.first("stock").alias("stock"), F.first(held).alias("held"), F.array_sort(F.collect_list(request)).alias("requests"))
+    start = F.struct(F.col("held").cast(SUM).alias("held"), F.array().cast(outcome).alias("rows"))
+    folded = groups.select("cart_id", "sku_key", "stock", F.explode(F.aggregate("requests", start, judge)["rows"]).alias("r"))
+    return folded.select("r.call_id", "cart_id", "sku_key", "stock", "r.in_cart", "r.requested", "r.accepted").join(
+        checked.select("call_id", "ok"), "call_id")
+
+
 def add_lines(accepted: DataFrame, cart_lines: DataFrame) -> DataFrame:
     """Merges accepted requests (call_id, issued_at, cart_id, sku_key, requested,
     unit_price) into cart lines.
@@ -289,7 +320,10 @@ def line_savings(cart_lines: DataFrame) -> DataFrame:
     sub = F.round(F.col("qty") * F.col("unit_price"), 2).cast("decimal(38,2)")
     sav = F.when(ucode("line_type") == "SALE", F.round(sub - F.col("line_total"), 2)) \
         .otherwise(F.lit(0)).cast("decimal(38,2)")
-    pct = F.when((sav > 0) & (sub > 0), F.round(sav / sub * 100, 0)).otherwise(F.lit(0)).cast("int")
+    # In whole cents, so that the only rounding is the last one: half away from zero.
+    paid, saved = ((c * 100).cast("decimal(38,0)") for c in (sub, sav))
+    whole = F.call_function("div", (saved * 200 + paid).cast("decimal(38,0)"), (paid * 2).cast("decimal(38,0)"))
+    pct = F.when((sav > 0) & (sub > 0), whole).otherwise(F.lit(0)).cast("int")
     return cart_lines.select("cart_id", "line_id", sub.alias("subtotal"), sav.alias("savings"),
                              pct.alias("savings_pct"))
 

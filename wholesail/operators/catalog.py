@@ -53,11 +53,9 @@ def list_prices(prices: DataFrame) -> DataFrame:
 
 
 def tax_rates(companies: DataFrame) -> DataFrame:
-    """Company tax rate, 12% when none is stated. Two rows: always broadcast."""
-    return F.broadcast(companies.select(
-        "company",
-        F.coalesce("tax_rate", F.lit(DEFAULT_TAX_RATE).cast("decimal(9,4)")).alias("rate"))
-        .dropDuplicates(["company"]))
+    """Company tax rate, 12% when none is stated. One row per company."""
+    rate = F.coalesce("tax_rate", F.lit(DEFAULT_TAX_RATE).cast("decimal(9,4)"))
+    return companies.select("company", rate.alias("rate")).dropDuplicates(["company"])
 
 
 def with_tax(price: F.Column, rate: F.Column) -> F.Column:

@@ -62,16 +62,15 @@ def _company_lists(companies: DataFrame) -> DataFrame:
 def _list_columns(customers: DataFrame, companies: DataFrame, fallback: str) -> DataFrame:
     """Adds ``catalog_list`` and ``history_list`` to each customer row.
 
-    Company settings are two rows, so the joins are broadcast and the
-    customer rows are never shuffled.
+    Company settings are a few rows, which Spark broadcasts by itself, so that
+    customer rows are not shuffled.
     """
     lists = _company_lists(companies).dropDuplicates(["company", "list_key"])
-    cat = F.broadcast(lists.where(F.col("list_active") == 1)
-                      .select("company", F.col("list_key").alias("cat_key"), F.col("list_code").alias("cat_code")))
-    hist = F.broadcast(lists.where(F.coalesce(F.col("list_active") == 1, F.lit(True)))
-                       .select("company", F.col("list_key").alias("hist_key"),
-                               F.col("list_code").alias("hist_code")))
-    bases = F.broadcast(companies.select("company", "base_list").dropDuplicates(["company"]))
+    cat = (lists.where(F.col("list_active") == 1)
+           .select("company", F.col("list_key").alias("cat_key"), F.col("list_code").alias("cat_code")))
+    hist = (lists.where(F.coalesce(F.col("list_active") == 1, F.lit(True)))
+            .select("company", F.col("list_key").alias("hist_key"), F.col("list_code").alias("hist_code")))
+    bases = companies.select("company", "base_list").dropDuplicates(["company"])
     joined = (customers.withColumn("cat_key", ucode("price_list"))
               .withColumn("hist_key", ucode("alt_price_list"))
               .join(cat, ["company", "cat_key"], "left")

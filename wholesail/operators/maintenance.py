@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.functions.codes import code, is_yes, status_in, ucode
+from wholesail.functions.joins import join_null_safe
 from wholesail.functions.money import MONEY, SUM
 from wholesail.operators.catalog import list_prices
 
@@ -30,11 +31,12 @@ def find_orphan_lines(carts: DataFrame, cart_lines: DataFrame, products: DataFra
             .select("cart_id", "line_id", "sku", F.col("any_active").isNull().alias("missing")))
 
 
-def repair_orphan_lines(carts: DataFrame, cart_lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """Removes orphan lines (no repricing) and recomputes the affected headers.
+def repair_orphan_lines(carts: DataFrame, cart_lines: DataFrame, products: DataFrame,
+                        ledger: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Removes orphan lines (no repricing) with their ledger rows and recomputes the affected headers.
 
     Returns ``report`` (one row per cart that lost lines), ``lines`` (the next
-    cart_lines) and ``orphans``.
+    cart_lines), ``orphans``, and with a ``ledger`` what remains of it.
     """
     orphans = find_orphan_lines(carts, cart_lines, products)
     keys = orphans.select("cart_id", "line_id")
@@ -49,7 +51,8 @@ def repair_orphan_lines(carts: DataFrame, cart_lines: DataFrame, products: DataF
                       F.coalesce(F.col("s").cast(SUM), zero).alias("subtotal"),
                       F.coalesce(F.col("d").cast(SUM), zero).alias("discounts_total"),
                       F.coalesce(F.col("t").cast(SUM), zero).alias("total")))
-    return {"report": report, "lines": remaining, "orphans": orphans}
+    result = {"report": report, "lines": remaining, "orphans": orphans}
+    return result if ledger is None else result | {"ledger": ledger.join(keys, ["cart_id", "line_id"], "left_anti")}
 
 
 def extend_promotions(promotions: DataFrame, keys: DataFrame, new_end: dt.date) -> dict[str, DataFrame]:
@@ -135,7 +138,9 @@ def ensure_promotion_targets(promotions: DataFrame, company: str, node_id: int,
     tgt = F.struct(F.lit(node_id).cast("bigint").alias("node_id"), F.lit(target_type).alias("target_type"))
 
     def has_target(a: Column) -> Column:
-        return F.exists(a["targets"], lambda t: (t["node_id"] == node_id) & (t["target_type"] == target_type))
+        found = F.exists(a["targets"], lambda t: t["node_id"].eqNullSafe(F.lit(node_id))
+                         & t["target_type"].eqNullSafe(F.lit(target_type)))
+        return F.coalesce(found, F.lit(False))  # the list itself may be NULL
 
     p = promotions.join(new_ids, "promo_id", "left")
     created = F.array(F.struct(F.col("new_id").alias("assignment_id"), F.lit(1).alias("status"),
@@ -172,6 +177,10 @@ DEFINITION_COLUMNS = (
     "bonus_sku string, free_qty int, node_id bigint, target_type int")
 
 
+#: What tells one tier of a definition from another; open bounds are NULL.
+TIER_KEY = ("tier_min", "tier_max", "per_each", "is_monetary")
+
+
 def create_promotions(promotions: DataFrame, definitions: DataFrame) -> dict[str, DataFrame]:
     """Expands flat definitions into nested promotions, skipping names that exist.
 
@@ -206,8 +215,8 @@ def create_promotions(promotions: DataFrame, definitions: DataFrame) -> dict[str
              .withColumn("one", F.lit(1)).join(ids, "one").drop("one")
              .withColumn("tier_id", F.coalesce("top_tier", F.lit(0)) + F.col("j")))
     ben = (d.where(F.col("benefit_type").isNotNull())
-           .join(tiers.select("company", "name", "tier_min", "tier_max", "per_each", "is_monetary", "tier_id"),
-                 ["company", "name", "tier_min", "tier_max", "per_each", "is_monetary"], "left")
+           .transform(join_null_safe, tiers.select("company", "name", *TIER_KEY, "tier_id"),
+                      ["company", "name", *TIER_KEY], "left")
            .select("company", "name", F.struct(
                F.col("tier_id"), F.col("benefit_type"), F.col("pct"),
                F.when(F.col("benefit_type") == 2, F.col("bonus_sku")).alias("bonus_sku"),

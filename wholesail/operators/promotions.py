@@ -360,19 +360,27 @@ def cart_totals(carts: DataFrame, cart_lines: DataFrame) -> DataFrame:
                     F.coalesce(F.col("t").cast(SUM), zero).alias("total")))
 
 
+def with_totals(carts: DataFrame, cart_lines: DataFrame) -> DataFrame:
+    """Complete header rows whose totals are the sums of their lines."""
+    sums = cart_totals(carts, cart_lines)
+    kept = [c for c in carts.columns if c not in ("subtotal", "discounts_total", "total")]
+    rows = carts.select(*kept).join(sums, "cart_id")
+    return rows.select(*[F.col(c).cast(carts.schema[c].dataType).alias(c) for c in carts.columns])
+
+
 REPRICED_COLUMNS = ["cart_id", "line_id", "sku", "line_type", "qty", "unit_price", "line_subtotal",
                     "line_discounts", "line_total", "bonus_origin_line", "discount_promo_id"]
 
 
 def reprice(carts: DataFrame, cart_lines: DataFrame, promotions: DataFrame, eligible: DataFrame,
-            chosen: DataFrame | None = None, store=None) -> dict[str, DataFrame]:
+            chosen: DataFrame | None = None, store=None, now: Column | None = None) -> dict[str, DataFrame]:
     """Reprices every ACTIVE cart from scratch; idempotent.
 
     Drops old BONUS lines, resets SALE discounts, applies the best discount
     and appends the best bonus per line. With ``chosen`` (cart_id, sku,
     promo_id), a line whose choice is still eligible may use only that
-    promotion. Returns ``lines`` (repriced lines of these carts), ``discounts``
-    (best discount rows), ``bonuses`` (new BONUS lines) and ``ledger``.
+    promotion. New lines are stamped with the time ``now``. Returns ``lines``
+    (repriced lines of these carts), ``discounts`` (best discount rows), ``bonuses`` (new BONUS lines) and ``ledger``.
 
     ``store(name, df) -> df`` may persist the tier matches and the discount
     and bonus tables (for example by writing and reading them back) so the
@@ -399,12 +407,14 @@ def reprice(carts: DataFrame, cart_lines: DataFrame, promotions: DataFrame, elig
                         F.when(is_sale, (F.col("line_subtotal") - F.coalesce("d_amount", zero)))
                         .otherwise(F.col("line_total")).cast(MONEY).alias("line_total"),
                         "bonus_origin_line",
-                        F.when(is_sale, F.col("d_promo")).alias("discount_promo_id")))
+                        F.when(is_sale, F.col("d_promo")).alias("discount_promo_id"), "created_at", "updated_at"))
+    stamp = (F.lit(None) if now is None else now).cast("timestamp_ntz")
     new_bonus = bonuses.select(
         "cart_id", "line_id", "sku", F.lit("BONUS").alias("line_type"),
         F.col("qty").cast(MONEY).alias("qty"), zero.alias("unit_price"), zero.alias("line_subtotal"),
         zero.alias("line_discounts"), zero.alias("line_total"),
-        F.col("origin_line").alias("bonus_origin_line"), F.lit(None).cast("bigint").alias("discount_promo_id"))
+        F.col("origin_line").alias("bonus_origin_line"), F.lit(None).cast("bigint").alias("discount_promo_id"),
+        stamp.alias("created_at"), stamp.alias("updated_at"))
     return {"lines": repriced.unionByName(new_bonus), "discounts": discounts, "bonuses": bonuses,
             "ledger": discount_ledger(discounts)}
 

@@ -1,8 +1,8 @@
 """Cart jobs: every cart command of the tool-call log applied as one plan.
 
-Jobs whose contract includes a state change write the next snapshot of the
-affected tables to a new folder below the work folder and return their
-outcome rows.
+Jobs that change carts store the changed ones as the next version of the data
+set (see ``wholesail.sources.versions``) and return their outcome rows. Where a
+later job goes on from there, a function returns both.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from wholesail.functions.codes import code, status_in, ucode, wall_clock
 from wholesail.operators import carts as T
 from wholesail.operators import catalog as K
 from wholesail.operators import promotions as P
-from wholesail.plans.promotion_jobs import REFERENCE_DATE, storing, write_repricing
+from wholesail.plans.promotion_jobs import REFERENCE_DATE, reprice_active_carts, store_repricing, storing
 from wholesail.session import new_output_dir
-from wholesail.sources.sinks import write_and_reload, write_snapshot
+from wholesail.sources.sinks import write_and_reload
 from wholesail.sources.tables import Tables
+from wholesail.sources.versions import store_version
 
 CLOCK = dt.datetime(2026, 6, 30)
 
@@ -33,14 +34,20 @@ def create_carts(spark: SparkSession, location: str) -> DataFrame:
     return T.new_headers(t.calls("START_CART"), t.unique_customers(), _lists(t))
 
 
+def _started(t: Tables, calls: DataFrame, job: str) -> tuple[DataFrame, Tables]:
+    """Outcomes of get-or-create for calls, and the next version with reopened and created carts."""
+    started = T.start_carts(calls, t.carts, t.unique_customers(), _lists(t))
+    out = new_output_dir(t.spark, job)
+    outcomes = write_and_reload(t.spark, started["outcomes"], f"{out}/outcomes")
+    changed = write_and_reload(t.spark, T.apply_start(t.carts.join(started["reopened"], "cart_id", "left_semi"), started),
+                               f"{out}/changed")
+    return outcomes, store_version(t, job, replaced={"carts": (changed.select("cart_id"), changed)})
+
+
 def get_or_create_carts(spark: SparkSession, location: str) -> DataFrame:
-    """Reuse or create a cart per START_CART call and store the next carts snapshot."""
+    """Reuse or create a cart per START_CART call; these carts are stored as the next version."""
     t = Tables(spark, location)
-    started = T.start_carts(t.calls("START_CART"), t.carts, t.unique_customers(), _lists(t))
-    out = new_output_dir(spark, "get_or_create_carts")
-    outcomes = write_and_reload(spark, started["outcomes"], f"{out}/outcomes")
-    write_snapshot(T.apply_start(t.carts, started), f"{out}/carts")
-    return outcomes
+    return _started(t, t.calls("START_CART"), "get_or_create_carts")[0]
 
 
 def read_carts(spark: SparkSession, location: str) -> DataFrame:
@@ -52,18 +59,20 @@ def read_carts(spark: SparkSession, location: str) -> DataFrame:
                     "line_discounts", "line_total", "bonus_origin_line"))
 
 
+def change_statuses(t: Tables) -> tuple[DataFrame, Tables]:
+    """Outcomes of all SET_STATUS calls, and the next version with the carts' final statuses."""
+    steps = write_and_reload(t.spark, T.set_cart_status(t.calls("SET_STATUS"), t.carts),
+                             new_output_dir(t.spark, "status_changes"))
+    final = (steps.where(F.col("status_after").isNotNull()).groupBy("cart_id")
+             .agg(F.max_by("status_after", F.struct("issued_at", "call_id")).alias("status")))
+    changed = t.carts.drop("status").join(final, "cart_id")
+    return steps.drop("issued_at"), store_version(t, "set_cart_status", replaced={
+        "carts": (final.select("cart_id"), changed)})
+
+
 def set_cart_status(spark: SparkSession, location: str) -> DataFrame:
-    """Status changes in call order; the final statuses are stored as the next carts snapshot."""
-    t = Tables(spark, location)
-    out = new_output_dir(spark, "set_cart_status")
-    steps = write_and_reload(spark, T.set_cart_status(t.calls("SET_STATUS"), t.carts), f"{out}/outcomes")
-    final = (steps.where(F.col("status_after").isNotNull())
-             .groupBy("cart_id")
-             .agg(F.max_by("status_after", F.struct("issued_at", "call_id")).alias("final_status")))
-    nxt = (t.carts.join(final, "cart_id", "left")
-           .withColumn("status", F.coalesce("final_status", "status")).drop("final_status"))
-    write_snapshot(nxt, f"{out}/carts")
-    return steps.drop("issued_at")
+    """Status changes in call order; the changed carts are stored as the next version."""
+    return change_statuses(Tables(spark, location))[0]
 
 
 def validate_skus(spark: SparkSession, location: str) -> DataFrame:
@@ -85,47 +94,54 @@ def check_stock(spark: SparkSession, location: str) -> DataFrame:
     return _check(t, t.calls("ADD")).select("call_id", "stock", "in_cart", "requested", "accepted")
 
 
-def _merged_lines(t: Tables, calls: DataFrame) -> DataFrame:
-    ok = T.validate_skus(calls, t.unique_products()).where("ok").select("call_id")
-    checked = _check(t, calls).where(F.col("accepted") & F.col("cart_id").isNotNull())
-    accepted = (checked.join(ok, "call_id", "left_semi")
+def _merged_lines(t: Tables, calls: DataFrame, checked: DataFrame) -> DataFrame:
+    """Lines after the accepted calls of ``checked`` (with a cart and a known SKU) are merged."""
+    accepted = (checked.where(F.col("accepted") & F.col("cart_id").isNotNull())
                 .join(calls.select("call_id", "issued_at", "unit_price"), "call_id")
                 .select("call_id", "issued_at", "cart_id", "sku_key", "requested", "unit_price"))
     return T.add_lines(accepted, t.unique_cart_lines())
 
 
 def reprice_touched(t: Tables, lines: DataFrame, touched: DataFrame, job: str,
-                    chosen: DataFrame | None = None) -> DataFrame:
-    """Reprices the ACTIVE carts among ``touched`` over the given lines and stores the result."""
+                    chosen: DataFrame | None = None) -> tuple[DataFrame, Tables]:
+    """Reprices the ACTIVE carts among ``touched`` over the given lines and stores all of them."""
     carts = t.carts.join(touched, "cart_id", "left_semi")
     owners = carts.where(status_in("status", "ACTIVE")).select("company", "customer_id")
     cust = t.unique_customers().join(owners, ["company", "customer_id"], "left_semi")
     elig = P.eligible_promotions(cust, t.promotions, t.closure(), REFERENCE_DATE)
-    result = P.reprice(carts, lines.join(touched, "cart_id", "left_semi"), t.promotions, elig, chosen,
-                       store=storing(t, f"{job}_rules"))
-    return write_repricing(t.replace(cart_lines=lines), result, job)
+    lines = lines.join(touched, "cart_id", "left_semi")
+    result = P.reprice(carts, lines, t.promotions, elig, chosen, storing(t, f"{job}_rules"), wall_clock(CLOCK))
+    return store_repricing(t, touched, lines, result, job)
+
+
+def merge_requests(t: Tables) -> tuple[DataFrame, Tables]:
+    """Merged lines of all accepted ADD calls, and the next version with the touched carts repriced."""
+    calls = t.calls("ADD")
+    ok = T.validate_skus(calls, t.unique_products()).where("ok").select("call_id")
+    merged = write_and_reload(t.spark, _merged_lines(t, calls, _check(t, calls).join(ok, "call_id", "left_semi")),
+                              new_output_dir(t.spark, "merged_lines"))
+    lines = T.merge_lines(t.unique_cart_lines(), merged, wall_clock(CLOCK))
+    _, after = reprice_touched(t, lines, merged.select("cart_id").distinct(), "add_lines")
+    return merged.drop("is_new"), after
 
 
 def add_lines(spark: SparkSession, location: str) -> DataFrame:
     """Accepted ADD calls merged into open carts; touched carts repriced and stored."""
-    t = Tables(spark, location)
-    out = new_output_dir(spark, "add_lines")
-    merged = write_and_reload(spark, _merged_lines(t, t.calls("ADD")), f"{out}/merged")
-    lines = T.merge_lines(t.unique_cart_lines(), merged, wall_clock(CLOCK))
-    reprice_touched(t, lines, merged.select("cart_id").distinct(), "add_lines_repricing")
-    return merged.drop("is_new")
+    return merge_requests(Tables(spark, location))[0]
 
 
-def remove_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Lines each REMOVE call deletes; the lines are removed and the carts repriced."""
-    t = Tables(spark, location)
-    out = new_output_dir(spark, "remove_lines")
-    removed = write_and_reload(spark, T.remove_lines(t.calls("REMOVE"), t.carts, t.unique_cart_lines()),
-                               f"{out}/removed")
+def remove_requested(t: Tables) -> tuple[DataFrame, Tables]:
+    """Lines that REMOVE calls delete, and the next version without them, with the touched carts repriced."""
+    removed = write_and_reload(t.spark, T.remove_lines(t.calls("REMOVE"), t.carts, t.unique_cart_lines()),
+                               new_output_dir(t.spark, "removed_lines"))
     lines = t.unique_cart_lines().join(removed.select("cart_id", "line_id").distinct(),
                                        ["cart_id", "line_id"], "left_anti")
-    reprice_touched(t, lines, removed.select("cart_id").distinct(), "remove_lines_repricing")
-    return removed
+    return removed, reprice_touched(t, lines, removed.select("cart_id").distinct(), "remove_lines")[1]
+
+
+def remove_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Lines each REMOVE call deletes; the lines are removed and the carts repriced."""
+    return remove_requested(Tables(spark, location))[0]
 
 
 def resumable_carts(spark: SparkSession, location: str) -> DataFrame:
@@ -152,7 +168,7 @@ def set_chosen_promotions(spark: SparkSession, location: str) -> DataFrame:
     outcomes = write_and_reload(spark, res["outcomes"], f"{out}/outcomes")
     choices = write_and_reload(spark, res["choices"], f"{out}/choices")
     touched = outcomes.where("found").select("cart_id").distinct()
-    reprice_touched(t, t.unique_cart_lines(), touched, "set_chosen_promotions_repricing", choices)
+    reprice_touched(t, t.unique_cart_lines(), touched, "set_chosen_promotions", choices)
     return choices
 
 
@@ -160,14 +176,7 @@ def apply_chosen_promotions(spark: SparkSession, location: str) -> DataFrame:
     """Repricing of every ACTIVE cart that honours still-eligible promotion choices."""
     t = Tables(spark, location)
     calls = t.calls("CHOOSE_PROMO").unionByName(t.calls("CLEAR_PROMO"))
-    choices = T.final_choices(calls, t.carts)["choices"]
-    lines = t.unique_cart_lines()
-    owners = t.carts.where(status_in("status", "ACTIVE")).select("company", "customer_id")
-    cust = t.unique_customers().join(owners, ["company", "customer_id"], "left_semi")
-    elig = t.derived("cart_eligibility",
-                     lambda: P.eligible_promotions(cust, t.promotions, t.closure(), REFERENCE_DATE))
-    result = P.reprice(t.carts, lines, t.promotions, elig, choices, store=storing(t, "apply_chosen_rules"))
-    return write_repricing(t, result, "apply_chosen_promotions")
+    return reprice_active_carts(t, "apply_chosen_promotions", T.final_choices(calls, t.carts)["choices"])[0]
 
 
 def _preview(t: Tables, lines: DataFrame) -> DataFrame:
@@ -200,31 +209,54 @@ def preview_sku_promotions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def add_products(spark: SparkSession, location: str) -> DataFrame:
-    """Whole add-to-cart job for every ADD call.
+    """Whole add-to-cart job for every ADD call, answered with the cart's summary.
 
-    Each ADD call first gets or reopens its customer's cart (a refused call
-    still does), then its stock is checked against the stored lines, accepted
-    requests are merged, touched carts are repriced, and the answer carries
-    the outcome with the cart's totals after repricing. Requests of one cart
-    are merged together and the cart is repriced once.
+    Each call first gets or reopens its customer's cart (a refused call still
+    does). Requests for one SKU of one cart are judged in call order, each
+    against the stock left by those accepted before it. Then all accepted
+    requests are merged and each touched cart is repriced once.
+
+    One row per call and line of its cart after the job, with the cart's
+    totals; a call whose cart has no lines has one row without a line.
     """
     t = Tables(spark, location)
     adds = t.calls("ADD")
-    out = new_output_dir(spark, "add_products")
-    started = T.start_carts(adds, t.carts, t.unique_customers(), _lists(t))
-    carts = write_and_reload(spark, T.apply_start(t.carts, started), f"{out}/carts_started")
-    t2 = t.replace(carts=carts)
-    checked = write_and_reload(spark, _check(t2, adds), f"{out}/checked")
-    merged = write_and_reload(spark, _merged_lines(t2, adds), f"{out}/merged")
-    lines = T.merge_lines(t2.unique_cart_lines(), merged, wall_clock(CLOCK))
-    repriced = reprice_touched(t2, lines, merged.select("cart_id").distinct(), "add_products_repricing")
-    totals = P.cart_totals(carts.join(merged.select("cart_id").distinct(), "cart_id", "left_semi"), repriced)
-    ok = T.validate_skus(adds, t.unique_products())
-    return (checked.join(ok, "call_id")
-            .join(started["outcomes"].select("call_id", F.col("cart_id").alias("cart"), "is_new"), "call_id")
-            .join(totals, checked.cart_id == totals.cart_id, "left")
-            .select("call_id", F.col("cart").alias("cart_id"), "is_new", "ok", "stock", "in_cart", "requested",
-                    (F.col("accepted") & F.col("ok")).alias("accepted"), "subtotal", "discounts_total", "total"))
+    started, t = _started(t, adds, "add_products_carts")
+    checked = _check(t, adds).join(T.validate_skus(adds, t.unique_products()), "call_id").join(
+        adds.select("call_id", "issued_at", "add_all"), "call_id")
+    judged = write_and_reload(spark, T.judge_in_order(checked), new_output_dir(spark, "judged_requests"))
+    merged = write_and_reload(spark, _merged_lines(t, adds, judged), new_output_dir(spark, "merged_products"))
+    lines = T.merge_lines(t.unique_cart_lines(), merged, wall_clock(CLOCK))
+    _, after = reprice_touched(t, lines, merged.select("cart_id").distinct(), "add_products")
+    answered = started.join(judged.drop("cart_id", "sku_key", "issued_at", "add_all"), "call_id")
+    summary = after.unique_cart_lines().select("cart_id", "line_id", "sku", "line_type", "qty", "unit_price", "line_total")
+    asked = after.carts.join(started.select("cart_id").distinct(), "cart_id", "left_semi")
+    return answered.join(P.cart_totals(asked, after.unique_cart_lines()), "cart_id", "left").join(summary, "cart_id", "left")
+
+
+def patch_headers(t: Tables, commands: DataFrame) -> tuple[DataFrame, Tables]:
+    """Outcomes of header patches, and the next version with the patched carts."""
+    named = commands.select("cart_id").distinct()
+    res = T.patch_carts(t.carts.join(named, "cart_id", "left_semi"), commands, wall_clock(CLOCK))
+    outcomes = write_and_reload(t.spark, res["outcomes"], new_output_dir(t.spark, "header_patches"))
+    return outcomes, store_version(t, "patch_carts", replaced={"carts": (named, res["carts"])})
+
+
+def patch_stored_lines(t: Tables, commands: DataFrame) -> tuple[DataFrame, Tables]:
+    """Outcomes of line patches, and the next version with the patched lines."""
+    named = commands.select("cart_id", "line_id").distinct()
+    res = T.patch_lines(t.unique_cart_lines().join(named, ["cart_id", "line_id"], "left_semi"), commands, wall_clock(CLOCK))
+    outcomes = write_and_reload(t.spark, res["outcomes"], new_output_dir(t.spark, "line_patches"))
+    return outcomes, store_version(t, "patch_lines", replaced={"cart_lines": (named, res["cart_lines"])})
+
+
+def delete_stored_carts(t: Tables, commands: DataFrame) -> tuple[DataFrame, Tables]:
+    """Outcomes of delete commands, and the next version without these carts, their lines and ledger rows."""
+    res = T.delete_carts(t.carts, t.cart_lines, t.cart_discounts, commands)
+    outcomes = write_and_reload(t.spark, res["outcomes"], new_output_dir(t.spark, "deleted_carts"))
+    gone = outcomes.where("rows_affected > 0").select("cart_id")
+    return outcomes, store_version(t, "delete_carts", replaced={
+        name: (gone, t.table(name).limit(0)) for name in ("carts", "cart_lines", "cart_discounts")})
 
 
 # Reference SQL (DuckDB) used to check the jobs above.

@@ -1,8 +1,8 @@
 """Scheduled maintenance runs: orphan-line repair and master-data upkeep.
 
 The parameters below are the run's configuration (which company, lists,
-portfolio and dates a run maintains); each job writes the next snapshot of
-its table to a new work folder and returns what it changed.
+portfolio and dates a run maintains); each job stores what it changed as the
+next version of the data set and returns it.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from wholesail.functions.codes import code
 from wholesail.operators import maintenance as M
 from wholesail.operators import promotions as P
 from wholesail.session import new_output_dir
-from wholesail.sources.sinks import write_and_reload, write_snapshot
+from wholesail.sources.sinks import write_and_reload
 from wholesail.sources.tables import Tables
+from wholesail.sources.versions import store_version
 
 COMPANY = "C01"
 NEW_PROMOTION_END = dt.date(2026, 12, 31)
@@ -34,21 +35,26 @@ def find_orphan_lines(spark: SparkSession, location: str) -> DataFrame:
     return M.find_orphan_lines(t.carts, t.unique_cart_lines(), t.products)
 
 
+def remove_orphans(t: Tables) -> tuple[DataFrame, Tables]:
+    """Carts that lost orphan lines, and the next version with these carts' remaining lines, ledger and totals."""
+    res = M.repair_orphan_lines(t.carts, t.unique_cart_lines(), t.products, t.cart_discounts)
+    report = write_and_reload(t.spark, res["report"], new_output_dir(t.spark, "orphan_report"))
+    touched = report.select("cart_id")
+    lines, ledger, headers = (f.join(touched, "cart_id", "left_semi") for f in (res["lines"], res["ledger"], t.carts))
+    return report, store_version(t, "repair_orphan_lines", replaced={
+        "cart_lines": (touched, lines), "cart_discounts": (touched, ledger),
+        "carts": (touched, P.with_totals(headers, lines))})
+
+
 def repair_orphan_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Removes orphan lines of ACTIVE carts; stores the next cart_lines and headers."""
-    t = Tables(spark, location)
-    res = M.repair_orphan_lines(t.carts, t.unique_cart_lines(), t.products)
-    out = new_output_dir(spark, "repair_orphan_lines")
-    report = write_and_reload(spark, res["report"], f"{out}/report")
-    write_snapshot(res["lines"], f"{out}/cart_lines")
-    headers = (t.carts.join(report.select("cart_id", F.col("subtotal").alias("n_s"),
-                                          F.col("discounts_total").alias("n_d"), F.col("total").alias("n_t")),
-                            "cart_id", "left")
-               .withColumn("subtotal", F.coalesce(F.col("n_s").cast("decimal(18,4)"), F.col("subtotal")))
-               .withColumn("discounts_total", F.coalesce(F.col("n_d").cast("decimal(18,4)"), F.col("discounts_total")))
-               .withColumn("total", F.coalesce(F.col("n_t").cast("decimal(18,4)"), F.col("total")))
-               .drop("n_s", "n_d", "n_t"))
-    write_snapshot(headers, f"{out}/carts")
+    """Removes orphan lines of ACTIVE carts; the changed carts are stored as the next version."""
+    return remove_orphans(Tables(spark, location))[0]
+
+
+def _store_promotions(t: Tables, res: dict[str, DataFrame], changed: DataFrame, job: str) -> DataFrame:
+    """Stores the promotions that ``changed`` (promo_id) names as they are now; returns the report."""
+    report = write_and_reload(t.spark, res["report"], new_output_dir(t.spark, f"{job}_report"))
+    store_version(t, job, replaced={"promotions": (changed, res["promotions"].join(changed, "promo_id", "left_semi"))})
     return report
 
 
@@ -57,23 +63,18 @@ def extend_promotions(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     keys = t.promotions.where((F.col("company") == COMPANY) & (F.col("active") == 1)).select("promo_id")
     res = M.extend_promotions(t.promotions, keys, NEW_PROMOTION_END)
-    out = new_output_dir(spark, "extend_promotions")
-    write_snapshot(res["promotions"], f"{out}/promotions")
-    return write_and_reload(spark, res["report"], f"{out}/report")
+    return _store_promotions(t, res, res["report"].where("changed").select("promo_id"), "extend_promotions")
 
 
-def _append_prices(spark: SparkSession, t: Tables, rows: DataFrame, job: str) -> DataFrame:
-    out = new_output_dir(spark, job)
-    inserted = write_and_reload(spark, rows, f"{out}/inserted")
-    write_snapshot(t.prices.unionByName(inserted), f"{out}/prices")
-    return inserted
+def _append_prices(t: Tables, rows: DataFrame, job: str) -> DataFrame:
+    return store_version(t, job, added={"prices": rows}).added("prices")
 
 
 def backfill_portfolio_prices(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     rows = M.backfill_portfolio_prices(t.unique_products(), t.prices, COMPANY, BACKFILL_PORTFOLIO,
                                        BACKFILL_SOURCE_LIST, BACKFILL_TARGET_LIST)
-    return _append_prices(spark, t, rows, "backfill_portfolio_prices")
+    return _append_prices(t, rows, "backfill_portfolio_prices")
 
 
 def clone_prices(spark: SparkSession, location: str) -> DataFrame:
@@ -81,15 +82,13 @@ def clone_prices(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     skus = P.promo_skus(t.promotions.where(F.col("company") == COMPANY)).select(code("sku").alias("sku"))
     rows = M.clone_prices(t.prices, skus, COMPANY, CLONE_SOURCE_LIST, CLONE_TARGET_LIST)
-    return _append_prices(spark, t, rows, "clone_prices")
+    return _append_prices(t, rows, "clone_prices")
 
 
 def ensure_promotion_targets(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     res = M.ensure_promotion_targets(t.promotions, COMPANY, WHOLE_GEOGRAPHY_NODE, P.GEOGRAPHY)
-    out = new_output_dir(spark, "ensure_promotion_targets")
-    write_snapshot(res["promotions"], f"{out}/promotions")
-    return write_and_reload(spark, res["report"], f"{out}/report")
+    return _store_promotions(t, res, res["report"].where("added").select("promo_id").distinct(), "ensure_promotion_targets")
 
 
 # Reference SQL (DuckDB) used to check the jobs above.

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wholesail.functions.codes import status_in
+from wholesail.functions.codes import status_in, wall_clock
 from wholesail.functions.money import SUM
 from wholesail.operators import promotions as P
 from wholesail.session import new_output_dir
-from wholesail.sources.sinks import write_and_reload, write_snapshot
+from wholesail.sources.sinks import write_and_reload
 from wholesail.sources.tables import Tables
+from wholesail.sources.versions import store_version
 
 REFERENCE_DATE = "2026-06-30"
 
@@ -91,38 +92,36 @@ def cart_totals(spark: SparkSession, location: str) -> DataFrame:
     return P.cart_totals(t.carts, t.unique_cart_lines())
 
 
-def write_repricing(t: Tables, result: dict[str, DataFrame], job: str) -> DataFrame:
-    """Stores a repricing: repriced lines, the whole cart_lines table, the ledger
-    of these carts, and headers whose totals are recomputed from their lines.
-    Returns the repriced lines, read back from storage."""
-    spark = t.spark
-    out = new_output_dir(spark, job)
-    repriced = write_and_reload(spark, result["lines"], f"{out}/repriced_lines")
-    touched = repriced.select("cart_id").distinct()
-    untouched = t.unique_cart_lines().join(touched, "cart_id", "left_anti")
-    cols = [F.col(c) for c in P.REPRICED_COLUMNS if c != "discount_promo_id"]
-    all_lines = untouched.select(*cols).unionByName(repriced.select(*cols))
-    write_snapshot(all_lines, f"{out}/cart_lines")
-    write_snapshot(result["ledger"], f"{out}/cart_discounts")
-    totals = P.cart_totals(t.carts.join(touched, "cart_id", "left_semi"), repriced)
-    headers = (t.carts.join(totals.withColumnRenamed("subtotal", "n_sub")
-                            .withColumnRenamed("discounts_total", "n_disc").withColumnRenamed("total", "n_tot"),
-                            "cart_id", "left")
-               .withColumn("subtotal", F.coalesce(F.col("n_sub").cast("decimal(18,4)"), F.col("subtotal")))
-               .withColumn("discounts_total", F.coalesce(F.col("n_disc").cast("decimal(18,4)"),
-                                                         F.col("discounts_total")))
-               .withColumn("total", F.coalesce(F.col("n_tot").cast("decimal(18,4)"), F.col("total")))
-               .drop("n_sub", "n_disc", "n_tot"))
-    write_snapshot(headers, f"{out}/carts")
-    return repriced
+def store_repricing(t: Tables, touched: DataFrame, lines: DataFrame, result: dict[str, DataFrame],
+                    job: str) -> tuple[DataFrame, Tables]:
+    """Stores the carts of ``touched`` (cart_id) as they are after a repricing.
+
+    ``lines`` are the current lines that ``result`` was made from. Carts that
+    are not ACTIVE keep these lines and the ledger rows that belong to them;
+    the header of every touched cart gets the sums of its lines. Returns the
+    repriced lines and the next version of the tables.
+    """
+    repriced = write_and_reload(t.spark, result["lines"], new_output_dir(t.spark, f"{job}_lines"))
+    headers = t.carts.join(touched, "cart_id", "left_semi")
+    idle = headers.where(~status_in("status", "ACTIVE")).select("cart_id")
+    idle_lines = lines.join(idle, "cart_id", "left_semi")
+    ledger = t.cart_discounts.join(idle_lines, ["cart_id", "line_id"], "left_semi")
+    after = repriced.select(*idle_lines.columns).unionByName(idle_lines)
+    return repriced.select(*P.REPRICED_COLUMNS), store_version(t, job, replaced={
+        "cart_lines": (touched, after), "carts": (touched, P.with_totals(headers, after)),
+        "cart_discounts": (touched, result["ledger"].unionByName(ledger))})
+
+
+def reprice_active_carts(t: Tables, job: str = "apply_promotions", chosen: DataFrame | None = None):
+    """Reprices and stores every ACTIVE cart; returns the repriced lines and the next version of the tables."""
+    lines, _, elig = pricing_inputs(t)
+    result = P.reprice(t.carts, lines, t.promotions, elig, chosen, storing(t, f"{job}_rules"), wall_clock(REFERENCE_DATE))
+    return store_repricing(t, t.carts.where(status_in("status", "ACTIVE")).select("cart_id"), lines, result, job)
 
 
 def apply_promotions(spark: SparkSession, location: str) -> DataFrame:
-    """Flagship repricing of every ACTIVE cart, with its stored side tables."""
-    t = Tables(spark, location)
-    lines, _, elig = pricing_inputs(t)
-    result = P.reprice(t.carts, lines, t.promotions, elig, store=storing(t, "apply_promotions_rules"))
-    return write_repricing(t, result, "apply_promotions")
+    """Flagship repricing of every ACTIVE cart; lines, ledger and headers are stored as the next version."""
+    return reprice_active_carts(Tables(spark, location))[0]
 
 
 def promotion_cost_report(spark: SparkSession, location: str) -> DataFrame:

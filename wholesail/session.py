@@ -8,7 +8,6 @@ which is the case for local runs and tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,12 +55,3 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A new, never reused folder for one run of ``job`` below the work folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI (other schemes are returned unchanged)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return os.path.isabs(strip_scheme(path))

@@ -31,15 +31,15 @@ def conform(name: str, raw: DataFrame) -> DataFrame:
 def load_table(spark: SparkSession, location: str, name: str, target: str) -> tuple[int, int]:
     """Stores the conformed, de-duplicated copy of one table; returns (read, written)."""
     raw = read_table(spark, location, name)
-    write_snapshot(conform(name, raw.distinct()), f"{target}/{name}")
-    written = spark.read.parquet(f"{target}/{name}").count()
+    write_snapshot(conform(name, raw.distinct()), f"{target}/{name}.parquet")
+    written = spark.read.parquet(f"{target}/{name}.parquet").count()
     return raw.count(), written
 
 
 def load_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Conformed copies of all raw tables below ``target`` (a new work folder by
-    default) and one count row per table."""
-    target = target or new_output_dir(spark, "load_tables")
+    """Conformed copies of all raw tables in a folder ``conformed`` below ``target`` (a new work folder by
+    default), which ``Tables`` can open, and one count row per table."""
+    target = f"{target or new_output_dir(spark, 'load_tables')}/conformed"
     # Tables are independent: submit their jobs concurrently so small tables
     # do not wait behind large ones (the scheduler shares the executors).
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -131,6 +131,22 @@ RAW_TABLES = {
     "webhook_events": WEBHOOK_EVENTS,
 }
 
+# Message templates of the chat channel, and question-and-answer files by line.
+CHAT_TABLES = {
+    "templates": _struct(
+        ("template_id", L), ("company", S), ("name", S), ("language", S), ("content_type", S), ("parameter_format", S),
+        ("meta_template_id", S), ("active", I), ("is_deleted", I)),
+    "template_components": _struct(
+        ("component_id", L), ("template_id", L), ("company", S), ("component_type", S), ("component_format", S),
+        ("text_content", S), ("sort_order", I)),
+    "template_items": _struct(
+        ("item_id", L), ("component_id", L), ("item_type", S), ("button_type", S), ("button_text", S),
+        ("button_url", S), ("button_phone", S), ("sort_order", I), ("media_identifier", S), ("parameter_name", S),
+        ("example_value", S)),
+    "faq_lines": _struct(("file_id", L), ("company", S), ("line_no", L), ("text", S)),
+}
+TABLES = {**RAW_TABLES, **CHAT_TABLES, "cart_discounts": CART_DISCOUNTS}
+
 # Text code columns that conforming trims, per table.
 CODE_COLUMNS = ("company", "customer_id", "sku", "store", "price_list", "status",
                 "line_type", "action")

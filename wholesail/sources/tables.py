@@ -5,6 +5,9 @@ DataFrame over ``<location>/<name>.parquet``; Catalyst prunes columns and
 pushes filters into each scan, so a job that touches two columns of
 ``invoice_lines`` reads only those two.
 
+A folder named ``version`` holds what a job changed on top of another folder
+(see ``versions``); ``Tables`` reads both and returns the current rows.
+
 The raw tables may hold exact repeats (the ``unique_*`` helpers drop them by
 their natural key, where rows equal in the key are copies by construction)
 and dirty codes, which each operator normalises where its rule compares them.
@@ -14,14 +17,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from wholesail.functions.codes import ucode
 from wholesail.sources import schemas
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One raw table, read with its declared schema."""
-    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(f"{location.rstrip('/')}/{name}.parquet")
+    """One table, read with its declared schema.
+
+    A folder named ``conformed`` holds flags as booleans; they are read as the
+    raw tables have them, S and N.
+    """
+    location, declared = location.rstrip("/"), schemas.TABLES[name]
+    flags = schemas.FLAG_COLUMNS.get(name, ()) if location.endswith("/conformed") else ()
+    stored = StructType([StructField(f.name, BooleanType() if f.name in flags else f.dataType) for f in declared])
+    rows = spark.read.schema(stored).parquet(f"{location}/{name}.parquet")
+    return rows.withColumns({f: F.when(F.col(f), "S").when(~F.col(f), "N") for f in flags}) if flags else rows
 
 
 class Tables:
@@ -33,6 +45,11 @@ class Tables:
         self._overrides = dict(overrides or {})
         self._derived: dict[str, DataFrame] = {}
         self._depends: dict[str, frozenset[str] | None] = {}
+        self._previous: Tables | None = None
+        self._kinds: dict[str, str] = {}
+        if location.rstrip("/").endswith("/version"):
+            before = spark.read.parquet(f"{location.rstrip('/')}/previous.parquet").first()
+            self._previous, self._kinds = Tables(spark, before.location), before.kinds
 
     def derived(self, name: str, build, depends: tuple[str, ...] | None = None) -> DataFrame:
         """A derived table computed once per bundle and stored in the work folder.
@@ -81,8 +98,33 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
+        if self._previous is None:
+            if name == "cart_discounts":  # only repricing writes a ledger
+                return self.spark.createDataFrame([], schemas.CART_DISCOUNTS)
+            return read_table(self.spark, self.location, name)
+        if name not in self._kinds:
+            return self._previous.table(name)
+        rows = read_table(self.spark, self.location, name)
+        if self._kinds[name] == "whole":
+            return rows
+        before = self._previous.table(name)
+        if self._kinds[name] == "replaced":
+            keys = self.spark.read.parquet(f"{self.location.rstrip('/')}/{name}.replaced.parquet")
+            before = before.join(keys, keys.columns, "left_anti").select(*rows.columns)
+        return before.unionByName(rows)
+
+    def added(self, name: str) -> DataFrame:
+        """The rows of a table that this version itself stores."""
         return read_table(self.spark, self.location, name)
 
+    def changed(self) -> set[str]:
+        """Names of the tables that this version or one before it changed."""
+        return set(self._kinds) | (self._previous.changed() if self._previous else set())
+
+    def first(self) -> "Tables":
+        """The data set that the first version was built on."""
+        return self._previous.first() if self._previous else self
+
     companies = property(lambda self: self.table("companies"))
     customers = property(lambda self: self.table("customers"))
     hierarchy_nodes = property(lambda self: self.table("hierarchy_nodes"))
@@ -93,6 +135,11 @@ class Tables:
     invoice_lines = property(lambda self: self.table("invoice_lines"))
     carts = property(lambda self: self.table("carts"))
     cart_lines = property(lambda self: self.table("cart_lines"))
+    cart_discounts = property(lambda self: self.table("cart_discounts"))
+    templates = property(lambda self: self.table("templates"))
+    template_components = property(lambda self: self.table("template_components"))
+    template_items = property(lambda self: self.table("template_items"))
+    faq_lines = property(lambda self: self.table("faq_lines"))
     tool_calls = property(lambda self: self.table("tool_calls"))
     webhook_events = property(lambda self: self.table("webhook_events"))
 
