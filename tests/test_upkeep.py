@@ -114,7 +114,7 @@ def test_templates_nest_and_flatten(spark):
     btn = spark.createDataFrame([(12, 2, "URL", "Ver", "https://example.invalid", None),
                                  (12, 1, "QUICK_REPLY", "Si", None, None)], TP.BUTTON_COLUMNS)
     med = spark.createDataFrame([(11, "m2"), (11, "m1")], TP.MEDIA_COLUMNS)
-    ex = spark.createDataFrame([(10, "Luis"), (10, "Ana")], TP.EXAMPLE_COLUMNS)
+    ex = spark.createDataFrame([(10, 2, "Luis"), (10, 1, "Ana")], TP.EXAMPLE_COLUMNS)
     nested = TP.nest_templates(tpl, comp, btn, med, ex)
     assert [r.template_id for r in nested.collect()] == [1]
     flat = TP.flatten_templates(nested).first()

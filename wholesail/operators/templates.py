@@ -16,14 +16,14 @@ TEMPLATE_COLUMNS = "company string, template_id bigint, name string, language st
 COMPONENT_COLUMNS = "template_id bigint, component_id bigint, position int, type string, format string, text string"
 BUTTON_COLUMNS = "component_id bigint, position int, type string, text string, url string, phone string"
 MEDIA_COLUMNS = "component_id bigint, media_id string"
-EXAMPLE_COLUMNS = "component_id bigint, example string"
+EXAMPLE_COLUMNS = "component_id bigint, position bigint, example string"
 
 
 def nest_templates(templates: DataFrame, components: DataFrame, buttons: DataFrame, media: DataFrame,
                    examples: DataFrame, company: str | None = None, name_part: str | None = None) -> DataFrame:
     """One document per active, undeleted template (optionally of one company and
     whose name contains ``name_part``): components in position order, each with
-    its buttons in order, one media id (the smallest) and examples sorted by text."""
+    its buttons in order, one media id (the smallest) and its examples in order."""
     t = templates.where(F.coalesce("active", F.lit(False)) & ~F.coalesce("deleted", F.lit(False)))
     if company is not None:
         t = t.where(F.col("company") == company)
@@ -32,7 +32,8 @@ def nest_templates(templates: DataFrame, components: DataFrame, buttons: DataFra
     btn = (buttons.groupBy("component_id")
            .agg(F.array_sort(F.collect_list(F.struct("position", "type", "text", "url", "phone"))).alias("buttons")))
     med = media.groupBy("component_id").agg(F.min("media_id").alias("media_id"))
-    ex = examples.groupBy("component_id").agg(F.array_sort(F.collect_list("example")).alias("examples"))
+    ex = examples.groupBy("component_id").agg(F.transform(F.array_sort(F.collect_list(
+        F.struct("position", "example"))), lambda x: x["example"]).alias("examples"))
     comp = (components.join(t.select("template_id"), "template_id", "left_semi")
             .join(btn, "component_id", "left").join(med, "component_id", "left").join(ex, "component_id", "left")
             .select("template_id", F.struct(

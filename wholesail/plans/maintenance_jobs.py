@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wholesail.functions.codes import code
+from wholesail.functions.codes import code, is_yes, ucode
+from wholesail.functions.money import MONEY
 from wholesail.operators import maintenance as M
 from wholesail.operators import promotions as P
+from wholesail.plans.promotion_jobs import eligible_for
 from wholesail.session import new_output_dir
 from wholesail.sources.sinks import write_and_reload
 from wholesail.sources.tables import Tables
@@ -91,6 +93,49 @@ def ensure_promotion_targets(spark: SparkSession, location: str) -> DataFrame:
     return _store_promotions(t, res, res["report"].where("added").select("promo_id").distinct(), "ensure_promotion_targets")
 
 
+def unlock_promoted(t: Tables) -> tuple[DataFrame, Tables]:
+    """Portfolio entries and list prices that customers lack for promotions they are eligible for, and the
+    next version of the tables with them.
+
+    What a promotion needs depends only on the portfolios and lists of its
+    customers, so these are made distinct before they meet the products.
+    """
+    eligible = eligible_for(t, t.unique_customers()).withColumn("customer_key", code("customer_id"))
+    needs = eligible.join(t.customer_lookup().select("company", "customer_key", "portfolio_id", "catalog_list"),
+                          ["company", "customer_key"])
+    sold = t.unique_products().where(is_yes("active")).select("company", code("sku").alias("sku"), "portfolio_ids")
+    skus = P.promo_skus(t.promotions).join(sold, ["company", "sku"])
+    entries = (needs.where("portfolio_id is not null").select("company", "promo_id", "portfolio_id").distinct()
+               .join(skus, ["company", "promo_id"])
+               .where(~F.coalesce(F.array_contains("portfolio_ids", F.col("portfolio_id")), F.lit(False)))
+               .select("company", "sku", "portfolio_id").distinct())
+    lists = (needs.select("company", "promo_id", F.col("catalog_list").alias("target")).distinct()
+             .join(skus, ["company", "promo_id"]).select("company", "target", "sku").distinct())
+    prices = t.unique_prices().withColumn("list_key", ucode("price_list")).withColumn("sku", code("sku"))
+    base = prices.where("price > 0").join(t.companies.select("company", ucode("base_list").alias("list_key")),
+                                          ["company", "list_key"]).drop("list_key", "price_list")
+    copies = (lists.withColumn("list_key", ucode("target")).join(base, ["company", "sku"])
+              .join(prices, ["company", "list_key", "sku", "unit_id"], "left_anti"))
+    none = F.lit(None).cast(MONEY)
+    inserted = write_and_reload(t.spark, entries.select(
+        "company", F.lit("PORTFOLIO").alias("kind"), F.col("portfolio_id").cast("string").alias("target"), "sku",
+        F.lit("").alias("unit_id"), none.alias("price"), none.alias("conversion_factor")).union(copies.select(
+            "company", F.lit("PRICE"), "target", "sku", "unit_id", "price", "conversion_factor")),
+        new_output_dir(t.spark, "unlocked_products"))
+    added = (inserted.where("kind = 'PORTFOLIO'").groupBy("company", F.col("sku").alias("sku_key"))
+             .agg(F.array_sort(F.collect_list(F.col("target").cast("bigint"))).alias("more")))
+    extended = t.unique_products().withColumn("sku_key", code("sku")).join(added, ["company", "sku_key"]).withColumn(
+        "portfolio_ids", F.concat(F.coalesce("portfolio_ids", F.array().cast("array<bigint>")), "more"))
+    return inserted, store_version(
+        t, "unlock_promoted_products", added={"prices": inserted.where("kind = 'PRICE'").withColumnRenamed("target", "price_list")},
+        replaced={"products": (extended.select("company", "sku"), extended)})
+
+
+def unlock_promoted_products(spark: SparkSession, location: str) -> DataFrame:
+    """Makes every promotion usable for its customers without changing existing prices or entries."""
+    return unlock_promoted(Tables(spark, location))[0]
+
+
 # Reference SQL (DuckDB) used to check the jobs above.
 FIND_ORPHAN_LINES_SQL = """
 WITH a AS (SELECT cart_id, company FROM carts WHERE upper(trim(status)) = 'ACTIVE'),

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def load_faq(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Rows of (question, answer) split at the first comma of each line.
+def split_faq(lines: DataFrame, file_cols: list[str], header: bool = True) -> DataFrame:
+    """``question`` and ``answer`` of each line (``line_no``, ``text``), split at its first comma.
 
-    The stock CSV reader would cut an answer at its first unquoted comma, so
-    lines are read as text and split with a limit of two. A field wrapped in
-    double quotes loses them and doubled quotes inside become one. Blank lines
+    A field wrapped in double quotes loses them and doubled quotes inside become
+    one. A line without a comma is a question without an answer. Blank lines
     and, with ``header``, each file's first line are skipped.
     """
-    lines = (spark.read.text(path).withColumn("file", F.input_file_name())
-             .withColumn("n", F.monotonically_increasing_id()))
     if header:
-        first = lines.groupBy("file").agg(F.min("n").alias("first"))
-        lines = lines.join(first, "file").where(F.col("n") != F.col("first"))
-    parts = F.split(F.regexp_replace("value", "\r$", ""), ",", 2)
+        first = lines.groupBy(*file_cols).agg(F.min("line_no").alias("first"))
+        lines = lines.join(first, file_cols).where("line_no > first")
+    parts = F.split(F.regexp_replace("text", "\r$", ""), ",", 2)
 
-    def unquote(c):
+    def unquote(c: Column) -> Column:
         inner = F.regexp_replace(F.regexp_extract(c, '^\\s*"(.*)"\\s*$', 1), '""', '"')
         return F.when(F.trim(c).rlike('^".*"$'), inner).otherwise(F.trim(c))
 
-    return (lines.where(F.trim("value") != "")
-            .select(unquote(F.get(parts, 0)).alias("question"), unquote(F.get(parts, 1)).alias("answer")))
+    return lines.where(F.trim("text") != "").select(
+        *file_cols, "line_no", unquote(F.get(parts, 0)).alias("question"), unquote(F.get(parts, 1)).alias("answer"))
+
+
+def load_faq(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Questions and answers of text files; the stock CSV reader would cut an answer at its first comma."""
+    lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("line_no"),
+                                         F.col("value").alias("text"))
+    return split_faq(lines, ["file"], header).select("question", "answer")
