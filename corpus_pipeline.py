@@ -17,16 +17,15 @@ from wholesail.sources.sinks import write_and_reload
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; texts that are null or have no letters go."""
     profiles = language_id.learn_profiles(docs)
-    named = docs.select("*", F.col("text").alias("read_text"))
-    found = language_id.identify_languages(named, profiles, text_col="read_text")
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    found = language_id.identify_languages(docs.select(F.struct("*").alias("document"), "text"), profiles)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; of rows with one id, one stays."""
     found = near_duplicates.group_near_duplicates(docs)
     kept = found.where("kept").select(F.col("doc_id").alias("kept_id")).distinct().hint("shuffle_hash")
-    left = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    left = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
     ids = docs.where("doc_id is not null").agg(F.count("*"), F.countDistinct("doc_id")).first()
     if ids[0] == ids[1]:
         return left

@@ -28,6 +28,17 @@ def test_rows_that_repeat_an_id_leave_one(spark):
     assert sorted(r.doc_id or 0 for r in found) == [0, 1, 2]
 
 
+def test_extra_columns_stay_whatever_their_names(spark):
+    docs = spark.createDataFrame([(1, "one text of some words", "en", "s", 22, "a", "b", 3, "c")],
+                                 "doc_id long, text string, lang string, source string, n_chars long, "
+                                 "score string, lang_pred string, kept_id int, spans string")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, "")
+    assert kept.collect() == docs.collect()
+    assert corpus_pipeline.STAGES[-1][1](spark, kept, "").count() == 1
+
+
 def test_empty_documents_give_no_sequences(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     empty.write.parquet(f"{tmp_path}/documents.parquet")

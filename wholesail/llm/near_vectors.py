@@ -73,10 +73,9 @@ def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     # Equal vectors are one class, which its smallest id stands for.
     classes = stored(rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("rows")), "vectors")
     count, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    nothing = F.lit(None).cast("long")
     if not count:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                           F.coalesce("id", nothing).alias("component_id"), F.lit(True).alias("kept"))
+                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     pivots = choose_pivots(classes, width, count)
     nearest, shared = min(nearest, len(pivots)), min(shared, len(pivots))
 
