@@ -17,8 +17,15 @@ from wholesail.sources.sinks import write_and_reload
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; texts that are null or have no letters go."""
     profiles = language_id.learn_profiles(docs)
-    found = language_id.identify_languages(docs.select(F.struct("*").alias("document"), "text"), profiles)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("document.*")
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = language_id.Profiles(profiles)
+        for batch in batches:
+            told = [known.closest(text.as_py())[0] != language_id.UNKNOWN for text in batch.column(at)]
+            yield batch.filter(pa.array(told, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
