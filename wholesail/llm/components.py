@@ -31,8 +31,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     then the smaller ones), until each component is a star around its smallest
     id; the number of rounds grows with the logarithm of the longest chain.
     Each round is stored, so a lost executor costs no more than one of them.
-    So are the smallest neighbours: joined from storage, the many links of one
-    id can be split over several tasks.
     """
     spark = links.sparkSession
 
@@ -44,7 +42,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("low", "high")).toDF("id", "other")
         smallest = both.groupBy("id").agg(F.min("other").alias("least")).withColumn("least", F.least("id", "least"))
-        smallest = write_and_reload(spark, smallest, new_output_dir(spark, "smallest_neighbours"))
         larger = both.where("other > id").join(smallest, "id").select(F.col("other").alias("id"), "least").distinct()
         smallest = larger.groupBy("id").agg(F.min("least").alias("low"))
         handed = larger.join(smallest, "id").where("least <> low").select(F.col("least").alias("high"), "low")
