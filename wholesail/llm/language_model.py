@@ -1,24 +1,24 @@
 """Language-model scores by a weighted backoff automaton.
 
-States are the empty context and every frequent word. From a word, arcs lead on
-with the discounted probability of the word pairs that occur repeatedly; where
-there is no arc, a failure arc with the state's backoff weight leads to the
-empty context, which has an arc for every known word and one for all others.
+States are the empty context and every word. A failure arc with the state's
+backoff weight leads from a word to the empty context, which has an arc for
+every known word and one for all others. Word pairs that occur repeatedly have
+their own arc, with their discounted probability on top of what the way through
+the empty context gives.
 
 The automaton grows with the corpus and is never held in one place: texts are
-scored shard by shard, and each shard is joined by the arcs that its own words
-and word pairs ask for.
+scored shard by shard, and each shard is joined by the states and arcs that its
+own words and word pairs ask for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.llm.arrow_text import slices, with_columns, words
@@ -47,23 +47,20 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return firsts + np.arange(len(firsts)), codes, np.append(np.array(hashes, np.uint64).view(np.int64), END)
 
 
-class Frequent(NamedTuple):
-    """The frequent words: sorted hashes, their probability in the empty context, and their backoff weight."""
-    hashes: np.ndarray
-    chance: np.ndarray
-    backoff: np.ndarray
+def pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for two; with the same ``before``, different words never share it."""
+    return before * -7046029254386353131 + word
 
-    def pairs(self, codes: np.ndarray, hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every token the number of its pair with the one before (-1: no such state or arc), and its state."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        state = np.where(self.hashes[at] == hashes, at, -1)[codes] if len(self.hashes) else np.full(len(codes), -1)
-        before = np.concatenate([[-1], state[:-1]])
-        before[firsts[:-1]] = -1
-        return np.where((before >= 0) & (state >= 0), before * len(self.hashes) + state, -1), before
 
+def _followers(firsts: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether each token stands after another one of its text."""
+    follows = np.ones(len(codes), dtype=bool)
+    follows[firsts[:-1]] = False
+    return follows
 
-def _count(docs: DataFrame, frequent: Frequent | None = None) -> DataFrame:
-    """Per shard each of its words, or pairs of frequent words, and how often training texts have it there."""
+
+def _count(docs: DataFrame, pairs: bool = False) -> DataFrame:
+    """Per shard each of its words, or word pairs with their first word, and how often training texts have it there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,18 +71,21 @@ def _count(docs: DataFrame, frequent: Frequent | None = None) -> DataFrame:
                     firsts, codes, grams = tokens(part.column("text"))
                     learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
                     learned = np.repeat(learned, np.diff(firsts))
-                    if frequent:
-                        found, _ = frequent.pairs(codes, grams, firsts)
-                        grams, codes = np.unique(found[found >= 0], return_inverse=True)
-                        learned = learned[found >= 0]
+                    more = {}
+                    if pairs:
+                        at = np.flatnonzero(_followers(firsts, codes))
+                        found, codes = np.unique(codes[at - 1] * len(grams) + codes[at], return_inverse=True)
+                        before, word = np.divmod(found, len(grams))
+                        more, grams, learned = {"before": grams[before]}, pair_hash(grams[before], grams[word]), learned[at]
                     n = np.bincount(codes, weights=learned, minlength=len(grams)).astype(np.int64)
-                    yield pa.RecordBatch.from_pydict({"shard": np.full(len(grams), shard[start]), "gram": grams, "n": n})
+                    yield pa.RecordBatch.from_pydict({"shard": np.full(len(grams), shard[start]), **more, "gram": grams, "n": n})
 
-    return docs.select("shard", "held_out", "text").mapInArrow(count, "shard long, gram long, n long")
+    return docs.select("shard", "held_out", "text").mapInArrow(
+        count, f"shard long, {'before long, ' if pairs else ''}gram long, n long")
 
 
 def score_texts(docs: DataFrame, held_out: Column, shard: Column, id_col: str = "doc_id", text_col: str = "text",
-                min_share: float = 5e-5, min_pairs: int = 2) -> DataFrame:
+                min_pairs: int = 2) -> DataFrame:
     """Log10 probabilities of all texts under a model of those that are not ``held_out``.
 
     Returns the id, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur
@@ -94,8 +94,7 @@ def score_texts(docs: DataFrame, held_out: Column, shard: Column, id_col: str =
     split at ASCII white space. A null or empty text has its end as only token.
     Repeated rows are all scored, and all learned from.
 
-    Words with at least ``min_share`` of all tokens are states, so there are
-    at most 1 / ``min_share`` of them; pairs seen ``min_pairs`` times have arcs.
+    Pairs seen ``min_pairs`` times have arcs, however large the corpus is.
     ``shard`` divides the rows into parts that fit a task. Any division gives
     the same result, but less is moved if rows of a shard are stored together.
     """
@@ -112,51 +111,46 @@ def score_texts(docs: DataFrame, held_out: Column, shard: Column, id_col: str =
         F.sum("total"), F.count("*"), F.count_if(F.col("total") == 1), F.count_if(F.col("total") == 2)).first())
     # The share of a count that goes to unseen words, by how many words occur once and twice.
     taken = once / (once + 2 * twice) if once and twice else 0.5
-    unseen = np.log10(taken * distinct / total) if total else 0.0
-    common = counts.where(F.col("total") >= max(min_pairs, min_share * total)).toArrow().sort_by("gram")
-    uses = common["total"].to_numpy()
-    frequent = Frequent(common["gram"].to_numpy(), (uses - taken) / max(1, total), np.ones(len(uses)))
-
-    pairs_seen = stored(_count(docs, frequent), "pairs")
-    pairs = stored(pairs_seen.groupBy("gram").agg(F.sum("n").alias("total")).where(F.col("total") >= min_pairs), "pair_counts")
-
-    def leave(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            state, word = np.divmod(batch.column("gram").to_numpy(), max(1, len(uses)))
-            yield pa.RecordBatch.from_pydict({"state": state, "direct": batch.column("total").to_numpy() - DISCOUNT,
-                                              "elsewhere": frequent.chance[word]})
-
-    left = pairs.mapInArrow(leave, "state long, direct double, elsewhere double").groupBy("state").agg(
-        F.sum("direct"), F.sum("elsewhere")).toArrow()
-    state, direct, elsewhere = (c.to_numpy() for c in left.columns)
-    frequent.backoff[state] = (1 - direct / uses[state]) / (1 - elsewhere)
-
-    arcs = seen.join(counts, "gram").select("shard", F.lit(False).alias("pair"), "gram", "total").union(
-        pairs_seen.join(pairs, "gram").select("shard", F.lit(True), "gram", "total"))
+    unseen = taken * distinct / total if total else 1.0
+
+    # Each pair comes once from every part of a shard that has it, so no group is large.
+    everywhere = F.sum("n").over(Window.partitionBy("before", "gram"))
+    pairs = stored(_count(docs, pairs=True).withColumn("total", everywhere).where(F.col("total") >= min_pairs), "pairs")
+    # The parts' shares of a pair add up to one.
+    direct = pairs.groupBy(F.col("before").alias("gram")).agg(
+        F.sum((F.col("total") - DISCOUNT) * F.col("n") / F.col("total")).alias("direct"))
+    states = stored(counts.join(direct, "gram", "left").select(
+        "gram", "total", (1 - F.coalesce("direct", F.lit(0.0)) / F.col("total")).alias("backoff")), "states")
+    arcs = seen.join(states, "gram").select("shard", "gram", "total", "backoff").union(
+        pairs.select("shard", "gram", "total", F.lit(None).cast("double")))
 
     def score(texts: pa.Table, arcs: pa.Table) -> pa.Table:
         table = arcs.sort_by("gram")
-        is_pair = table["pair"].to_numpy()
-        known, seen_pairs = ((np.append(table["gram"].to_numpy()[m], np.iinfo(np.int64).max),
-                              np.append(table["total"].to_numpy()[m], 0)) for m in (~is_pair, is_pair))
+        is_pair = table["backoff"].is_null().to_numpy()
+        grams, totals, backoffs = (table[c].to_numpy() for c in ("gram", "total", "backoff"))
+        known, seen_pairs = (np.append(grams[m], np.iinfo(np.int64).max) for m in (~is_pair, is_pair))
+        uses, pair_uses = (np.append(totals[m], 0) for m in (~is_pair, is_pair))
+        backoff = np.append(backoffs[~is_pair], 1.0)
 
-        def look_up(arcs: tuple[np.ndarray, np.ndarray], grams: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(arcs[0], grams)
-            return np.where(arcs[0][at] == grams, arcs[1][at], 0)
+        def places(keys: np.ndarray, grams: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(keys, grams)
+            return np.where(keys[at] == grams, at, len(keys) - 1)
 
         scored = []
         for part in texts.combine_chunks().to_batches():
             for piece in slices(part):
                 firsts, codes, hashes = tokens(piece.column("text"))
-                count = look_up(known, hashes)
+                state = places(known, hashes)
+                count = uses[state]
                 base = np.log10((count + 1) / (total + distinct + 1))[codes]
-                alone = np.where(count > 0, np.log10(np.maximum(count - taken, 1e-9) / max(1, total)), unseen)[codes]
-                # With pairs, a token itself tells the state after it, so all texts are traversed at once.
-                pair, before = frequent.pairs(codes, hashes, firsts)
-                direct = look_up(seen_pairs, pair)
-                weight = np.where(before >= 0, np.log10(np.append(frequent.backoff, 1))[before], 0) + alone
-                onward = direct > 0
-                weight[onward] = np.log10((direct[onward] - DISCOUNT) / uses[before[onward]])
+                weight = np.where(count > 0, np.maximum(count - taken, 1e-9) / max(1, total), unseen)[codes]
+                # A token itself tells the state after it, so all texts are traversed at once.
+                at = np.flatnonzero(_followers(firsts, codes))
+                before = codes[at - 1]
+                direct = pair_uses[places(seen_pairs, pair_hash(hashes[before], hashes[codes[at]]))]
+                weight[at] *= backoff[state][before]
+                weight[at] += np.maximum(direct - DISCOUNT, 0) / np.maximum(count, 1)[before]
+                weight = np.log10(weight)
                 sums = [np.add.reduceat(x, firsts[:-1]) for x in (count[codes] > 0, base, weight)]
                 scored.append(pa.RecordBatch.from_arrays(
                     [piece.column("id"), piece.column("held_out"), pa.array(np.diff(firsts)),
