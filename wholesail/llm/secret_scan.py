@@ -36,7 +36,13 @@ _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.8,
              "credential": 0.9, "credentials": 0.9, "apikey": 1.0, "private": 0.5, "auth": 0.5, "key": 0.5,
              "access": 0.3, "api": 0.4, "signing": 0.4, "encryption": 0.4, "bearer": 0.7}
-_PLACEHOLDER = re.compile(r"(?i)example|sample|changeme|placeholder|your[_-]|xxx|\*\*\*|<|\$\{|\{\{|^(none|null|true|false)$")
+#: Literals that as a whole stand for a secret to be filled in: ``<password>``, ``your-api-key``. Secrets may hold such parts.
+_PLACEHOLDER = re.compile(
+    r"<[\w .:-]*>|(?=.*(?:your|example|sample|change|placeholder))(?:(?:your|my|the|example|sample|change|me|placeholder"
+    r"|insert|enter|replace|with|this|here|value|string|password|passwd|secret|token|credentials?|api|access|private|auth|key)"
+    r"[ _-]?)++", re.IGNORECASE)
+#: References that are replaced by a value elsewhere; what stands around them is judged.
+_REFERENCE = re.compile(r"\$\{[\w.]++\}|\{\{[\s\w.]*+\}\}")
 
 
 def sure_spans(text: str) -> list[Span]:
@@ -88,8 +94,9 @@ def assigned_spans(text: str, threshold: float = 0.6) -> list[Span]:
     found = []
     for (_, span, bare), sensitive in zip(pairs, receives, strict=True):
         literal = text[span.start:span.end]
-        if sensitive and len(literal) >= 8 and not (bare and literal in defined) and not _PLACEHOLDER.search(literal) \
-                and sensitive * randomness(literal) >= threshold:
+        value = _REFERENCE.sub("", literal)
+        if sensitive and len(value) >= 8 and not (bare and literal in defined) and not _PLACEHOLDER.fullmatch(value) \
+                and sensitive * randomness(value) >= threshold:
             found.append(span)
     return found
 
