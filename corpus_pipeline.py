@@ -15,14 +15,19 @@ from wholesail.sources.sinks import write_and_reload
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letters go."""
-    profiles = language_id.learn_profiles(docs)
+    """Documents whose language can be told; texts that are null or have no letters go.
+
+    Without any labelled text there are no languages to tell apart, and all texts with letters stay.
+    """
+    profiles = language_id.learn_profiles(docs.where(F.col("lang") != language_id.UNKNOWN))
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = language_id.Profiles(profiles)
         for batch in batches:
-            told = [known.closest(text.as_py())[0] != language_id.UNKNOWN for text in batch.column(at)]
+            texts = (text.as_py() for text in batch.column(at))
+            told = [known.closest(text)[0] != language_id.UNKNOWN if known.langs else any(map(str.isalpha, text or ""))
+                    for text in texts]
             yield batch.filter(pa.array(told, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

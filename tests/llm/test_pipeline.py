@@ -1,5 +1,7 @@
 """The chain of stages from raw documents to training sequences."""
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -21,6 +23,13 @@ def test_every_decision_takes_effect(spark):
     assert sorted(r.doc_id for r in packed) == [3, 10, 11] and len({r.sequence_id for r in packed}) == 1
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_without_known_labels_stay(spark, lang):
+    docs = spark.createDataFrame([(i, t, lang, "s", len(t or "")) for i, t in enumerate(["One text", "日本", None, "", "12 34"])],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1]
+
+
 def test_rows_that_repeat_an_id_leave_one(spark):
     docs = spark.createDataFrame([(1, "a b c", "en", "s", 5)] * 3 + [(2, "d e f", "en", "s", 5), (None, "g h", "en", "s", 3)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
