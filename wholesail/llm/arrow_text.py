@@ -85,6 +85,30 @@ def chunks(texts: pa.Array, space_only: bool = False) -> tuple[np.ndarray, np.nd
     return np.searchsorted(bounds, ends), coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
+def runs(texts: pa.Array, inside: np.ndarray, ends: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The longest runs of bytes that ``inside`` (an entry per byte value) marks, after A-Z are lower-cased.
+
+    Returns the same three values as ``words``, and the number of the piece that
+    each run belongs to. Texts are pieces, and are cut where ``ends`` says so.
+    """
+    bounds, raw = _bytes(whole_texts(texts))
+    raw = raw + np.uint8(32) * ((raw >= 65) & (raw <= 90))
+    within = inside[raw]
+    edges = np.zeros(len(raw) + 1, dtype=bool)
+    edges[1:-1] = within[1:] != within[:-1]
+    edges[bounds] = True
+    edges = np.flatnonzero(edges)
+    parts = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(raw))
+    is_run = within[edges[:-1]]
+    starts = edges[:-1][is_run]
+    coded = parts.filter(pa.array(is_run)).dictionary_encode()
+    firsts = np.searchsorted(starts, bounds)
+    pieces = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
+    if ends is not None:
+        pieces = pieces + np.cumsum(ends[raw])[starts]
+    return firsts, coded.indices.to_numpy().astype(np.int64), coded.dictionary, pieces
+
+
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions start, start + 1, ... of each run, one run after the other."""
     total = int(lengths.sum())

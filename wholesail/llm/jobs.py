@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wholesail.llm import language_id as languages
-from wholesail.llm import (language_model, near_duplicates, near_vectors, packing, personal_data, piece_encoding,
-                           secret_scan, top_k, url_rules)
+from wholesail.llm import (language_model, near_duplicates, near_vectors, packing, personal_data, phrases,
+                           piece_encoding, repeated_lines, secret_scan, text_search, top_k, url_rules)
+from wholesail.llm.blocks import shards_of
 from wholesail.llm.vectors import is_finite
 
 #: Hosts (with their subdomains) and paths that are allowed or blocked whatever else is known of a URL.
@@ -91,3 +92,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL of every page is allowed or blocked."""
     return url_rules.judge_urls(_table(spark, folder, "pages"), SITE_RULES)
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document without the lines that an earlier document has."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two to five words that stand together more often than chance has it, per language."""
+    docs = _table(spark, folder, "documents")
+    found = phrases.find_collocations(docs, shards_of(docs, F.col("n_chars")))
+    return found.select("lang", "rank", "phrase", F.col("count").alias("a"), F.col("first_count").alias("l"),
+                        F.col("rest_count").alias("r"), F.col("words").alias("n"), "score")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the text of each benchmark item best."""
+    docs = _table(spark, folder, "documents")
+    found = text_search.search_texts(docs, _table(spark, folder, "benchmark"), shards_of(docs, F.col("n_chars")))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
