@@ -18,9 +18,6 @@ from wholesail.llm.vectors import is_finite
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
               ("block", "com/de/")]
 
-#: Text that one task scores with its share of the language model, about.
-SHARD_CHARACTERS = 16_000_000
-
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -79,9 +76,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document; a seventh of them is held out from learning."""
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    size = docs.agg(F.avg("n_chars")).first()[0] or 1
-    shard = language_model.stored_together(rows=int(min(4096, 1 + SHARD_CHARACTERS // size)))
-    return language_model.score_texts(docs, held_out, shard)
+    return language_model.score_texts(docs, held_out, shards_of(docs, F.col("n_chars")))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
