@@ -21,7 +21,7 @@ from wholesail.llm.arrow_text import with_columns
 UNKNOWN = "und"
 #: N-grams that a profile and a document are compared by.
 PROFILE_SIZE = 300
-#: A text is counted in parts of so many characters, which bounds the memory for very long ones.
+#: A text is counted in parts of about so many characters, which bounds the memory for very long ones. Parts end at a space.
 PART = 1 << 20
 
 
@@ -44,9 +44,12 @@ def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     integer, 21 bits a character. A text without letters has none.
     """
     keys = counts = np.zeros(0, dtype=np.int64)
-    text = text or ""
-    for start in range(0, len(text), PART):
-        raw = text[start:start + PART].encode("utf-32-le", "surrogatepass")
+    text, start = text or "", 0
+    while start < len(text):
+        end = text.find(" ", start + PART) if start + PART < len(text) else -1
+        end = end if end >= 0 else len(text)
+        raw = text[start:end].encode("utf-32-le", "surrogatepass")
+        start = end
         x = np.concatenate([[32], _letters()[np.frombuffer(raw, dtype=np.uint32)], [32]])
         x = x[(x != 32) | np.concatenate([[True], x[:-1] != 32])]
         two = (x[:-1] << 21) | x[1:]
