@@ -105,13 +105,19 @@ def start_carts(calls: DataFrame, carts: DataFrame, customers: DataFrame, catalo
     return {"outcomes": outcomes, "created": made, "reopened": reopened}
 
 
-def apply_start(carts: DataFrame, started: dict, as_of: Column | None = None) -> DataFrame:
-    """Next carts snapshot: reopened carts set ACTIVE, created headers appended."""
+#: What a stored header holds where neither the call nor the customer says more. CF is the tax id of final consumers.
+BLANK_HEADER = {"company": "", "customer_id": "", "store": "", "warehouse": "", "price_list": "", "address": "", "tax_id": "CF"}
+
+
+def apply_start(carts: DataFrame, started: dict, as_of: Column) -> DataFrame:
+    """Next carts snapshot: reopened carts set ACTIVE at ``as_of``, complete created headers appended."""
     reopened = started["reopened"].withColumn("reopen", F.lit(True))
-    kept = (carts.join(reopened, "cart_id", "left")
-            .withColumn("status", F.when(F.col("reopen"), F.lit("ACTIVE")).otherwise(F.col("status")))
-            .drop("reopen"))
-    created = started["created"].drop("call_id")
+    changes = F.col("reopen") & (F.coalesce(F.col("status"), F.lit("")) != "ACTIVE")
+    kept = carts.join(reopened, "cart_id", "left").withColumns(
+        {"updated_at": F.when(changes, as_of).otherwise(F.col("updated_at")),
+         "status": F.when(F.col("reopen"), F.lit("ACTIVE")).otherwise(F.col("status"))}).drop("reopen")
+    created = started["created"].drop("call_id").withColumn("updated_at", F.col("created_at"))
+    created = created.withColumns({c: F.coalesce(c, F.lit(blank)) for c, blank in BLANK_HEADER.items()})
     return kept.unionByName(created, allowMissingColumns=True)
 
 
@@ -369,7 +375,11 @@ def final_choices(calls: DataFrame, carts: DataFrame) -> dict:
                       ucode("action").alias("action"), code("sku").alias("sku"), "promo_id")
          .join(target, ["company", "customer_key"], "left"))
     outcomes = c.select("call_id", "cart_id", F.col("cart_id").isNotNull().alias("found"))
-    hit = c.where(F.col("cart_id").isNotNull())
+    return {"choices": last_choices(c.where(F.col("cart_id").isNotNull())).drop("call_id"), "outcomes": outcomes}
+
+
+def last_choices(hit: DataFrame) -> DataFrame:
+    """What remains of choices and clears (call_id, issued_at, action, cart_id, sku, promo_id) in call order."""
     choose = (hit.where(F.col("action") == "CHOOSE_PROMO")
               .groupBy("cart_id", "sku")
               .agg(F.max(F.struct(order_key().alias("o"), F.col("promo_id"))).alias("last")))
@@ -377,12 +387,11 @@ def final_choices(calls: DataFrame, carts: DataFrame) -> dict:
                  .groupBy("cart_id", "sku").agg(F.max(order_key()).alias("cleared")))
     clear_all = (hit.where((F.col("action") == "CLEAR_PROMO") & F.col("sku").isNull())
                  .groupBy("cart_id").agg(F.max(order_key()).alias("cleared_all")))
-    kept = (choose.join(clear_sku, ["cart_id", "sku"], "left").join(clear_all, "cart_id", "left")
+    return (choose.join(clear_sku, ["cart_id", "sku"], "left").join(clear_all, "cart_id", "left")
             .where((F.col("cleared").isNull() | (F.col("last.o") > F.col("cleared")))
                    & (F.col("cleared_all").isNull() | (F.col("last.o") > F.col("cleared_all"))))
             .select("cart_id", "sku", F.col("last.promo_id").alias("promo_id"),
-                    F.col("last.o.issued_at").alias("chosen_at")))
-    return {"choices": kept, "outcomes": outcomes}
+                    F.col("last.o.issued_at").alias("chosen_at"), F.col("last.o.call_id").alias("call_id")))
 
 
 def preview_promotions(lines: DataFrame, promotions: DataFrame, eligible: DataFrame, products: DataFrame,

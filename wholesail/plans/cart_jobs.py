@@ -39,8 +39,8 @@ def _started(t: Tables, calls: DataFrame, job: str) -> tuple[DataFrame, Tables]:
     started = T.start_carts(calls, t.carts, t.unique_customers(), _lists(t))
     out = new_output_dir(t.spark, job)
     outcomes = write_and_reload(t.spark, started["outcomes"], f"{out}/outcomes")
-    changed = write_and_reload(t.spark, T.apply_start(t.carts.join(started["reopened"], "cart_id", "left_semi"), started),
-                               f"{out}/changed")
+    changed = write_and_reload(t.spark, T.apply_start(t.carts.join(started["reopened"], "cart_id", "left_semi"), started,
+                                                     wall_clock(CLOCK)), f"{out}/changed")
     return outcomes, store_version(t, job, replaced={"carts": (changed.select("cart_id"), changed)})
 
 
