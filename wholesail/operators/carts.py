@@ -109,8 +109,9 @@ def start_carts(calls: DataFrame, carts: DataFrame, customers: DataFrame, catalo
 BLANK_HEADER = {"company": "", "customer_id": "", "store": "", "warehouse": "", "price_list": "", "address": "", "tax_id": "CF"}
 
 
-def apply_start(carts: DataFrame, started: dict, as_of: Column) -> DataFrame:
-    """Next carts snapshot: reopened carts set ACTIVE at ``as_of``, complete created headers appended."""
+def apply_start(carts: DataFrame, started: dict, as_of: Column | None = None) -> DataFrame:
+    """Next carts snapshot: reopened carts set ACTIVE at ``as_of`` (or now), complete created headers appended."""
+    as_of = F.localtimestamp() if as_of is None else as_of
     reopened = started["reopened"].withColumn("reopen", F.lit(True))
     changes = F.col("reopen") & (F.coalesce(F.col("status"), F.lit("")) != "ACTIVE")
     kept = carts.join(reopened, "cart_id", "left").withColumns(
