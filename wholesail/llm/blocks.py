@@ -30,18 +30,26 @@ def shards_of(docs: DataFrame, characters: Column) -> Column:
     return stored_together(rows=int(min(4096, 1 + SHARD_CHARACTERS // size)))
 
 
-def pack(**columns: np.ndarray) -> bytes:
-    """Columns of whole numbers; the smaller the differences between neighbours, the smaller the block."""
+def pack_table(table: pa.Table, **encodings: str) -> bytes:
+    """A small table as one block; ``encodings`` has the Parquet encoding of some columns."""
     sink = pa.BufferOutputStream()
-    pq.write_table(pa.table({k: pa.array(v, pa.int64()) for k, v in columns.items()}), sink, use_dictionary=False,
-                   compression="zstd", write_statistics=False, store_schema=False,
-                   column_encoding=dict.fromkeys(columns, "DELTA_BINARY_PACKED"))
+    pq.write_table(table, sink, use_dictionary=[c for c in table.column_names if c not in encodings], compression="zstd",
+                   write_statistics=False, store_schema=False, column_encoding=encodings)
     return sink.getvalue().to_pybytes()
 
 
+def unpack_table(block: bytes) -> pa.Table:
+    return pq.read_table(pa.BufferReader(block), use_threads=False)
+
+
+def pack(**columns: np.ndarray) -> bytes:
+    """Columns of whole numbers; the smaller the differences between neighbours, the smaller the block."""
+    return pack_table(pa.table({k: pa.array(v, pa.int64()) for k, v in columns.items()}), **dict.fromkeys(columns, "DELTA_BINARY_PACKED"))
+
+
 def unpack(block: bytes) -> list[np.ndarray]:
-    """The columns of a packed block."""
-    return [c.to_numpy() for c in pq.read_table(pa.BufferReader(block), use_threads=False).columns]
+    """The columns of a packed block of whole numbers."""
+    return [c.to_numpy() for c in unpack_table(block).columns]
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

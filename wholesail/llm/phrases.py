@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.llm.arrow_text import runs, slices
-from wholesail.llm.blocks import by_range, in_sorted, pack, summed, unpack
+from wholesail.llm.blocks import by_range, in_sorted, pack, pack_table, summed, unpack, unpack_table
 from wholesail.session import new_output_dir
 from wholesail.sources.sinks import write_and_reload
 
 #: What ends a piece of text; phrases do not reach across.
 PIECE_ENDS = b".,;:!?\n\x0b\f\r"
 MAX_WORDS = 5
+#: How many times more counters a summary has than it needs; the more, the fewer rare n-grams are counted in vain.
+SPARE = 10
 #: Bytes of text whose n-grams meet in one summary, about.
 SUMMARY_BYTES = 32_000_000
 #: Stands for a language that is not known.
@@ -71,7 +73,7 @@ class Grams:
 
 def kept_by_summary(blocks: list[bytes], occurrences: int, min_count: int, together: int = 4_000_000) -> np.ndarray:
     """The keys that a Misra-Gries summary of counted keys keeps, among them all with ``min_count`` occurrences."""
-    capacity = occurrences // min_count + 1
+    capacity = SPARE * occurrences // min_count + 1
     keys, counts, lost = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
     waiting, size = [], 0
     for place, block in enumerate(blocks, 1):
@@ -89,6 +91,11 @@ def kept_by_summary(blocks: list[bytes], occurrences: int, min_count: int, toget
     return keys[counts + lost >= min_count]  # no key occurs more often than this
 
 
+def _counted(ranges: np.ndarray, langs: pa.Array, phrases: pa.Array, n: np.ndarray) -> pa.Table:
+    return pa.table({"range": pa.array(ranges, pa.int64()), "lang": langs.cast(pa.string()), "phrase": phrases.cast(pa.string()),
+                     "n": pa.array(n, pa.int64())})
+
+
 def count_phrases(docs: DataFrame, shard: Column, min_count: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(lang, phrase, n) of all phrases with 1 to 5 words that occur ``min_count`` times in a language.
 
@@ -136,22 +143,32 @@ def count_phrases(docs: DataFrame, shard: Column, min_count: int, text_col: str
             for part in slices(batch):
                 every = Grams(part.column("text"), part.column("lang"))
                 words = np.bincount(every.lang_codes, minlength=len(every.langs))
-                found.append((every.langs, pa.array([""] * len(words), pa.large_string()), words))
+                found.append(_counted(np.zeros_like(words), every.langs, pa.array([""] * len(words)), words))
                 for n, at, grams in every:
                     own = keys(grams)
                     hits = np.flatnonzero(near[own % len(near)])
                     hits = hits[in_sorted(own[hits], kept)]
                     _, firsts, counts = np.unique(grams[hits], return_index=True, return_counts=True)
-                    firsts = at[hits[firsts]]
-                    found.append((every.langs.take(pa.array(every.lang_codes[firsts])), every.phrases(n, firsts), counts))
-        return pa.table({name: pa.chunked_array([pa.array(c).cast(kind) for c in column], kind) for name, kind, column in zip(
-            ("lang", "phrase", "n"), (pa.string(), pa.string(), pa.int64()), zip(*found, strict=True), strict=True)}) if found else \
-            pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+                    firsts = hits[firsts]
+                    found.append(_counted(own[firsts] // span, every.langs.take(pa.array(every.lang_codes[at[firsts]])),
+                                          every.phrases(n, at[firsts]), counts))
+        if not found:
+            return pa.table({"range": pa.array([], pa.int64()), "block": pa.array([], pa.binary())})
+        table = pa.concat_tables(found).group_by(["range", "lang", "phrase"]).aggregate([("n", "sum")]).sort_by(
+            [("range", "ascending"), ("lang", "ascending"), ("phrase", "ascending")]).rename_columns(["range", "lang", "phrase", "n"])
+        rows = [(number, pack_table(table.slice(at.start, at.stop - at.start).drop_columns("range"), phrase="DELTA_BYTE_ARRAY",
+                                    n="DELTA_BINARY_PACKED")) for number, at in by_range(table["range"].to_numpy(), 1)]
+        return pa.table([pa.array(c) for c in zip(*rows, strict=True)], names=["range", "block"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        counts = pa.concat_tables(unpack_table(block) for block in table["block"].to_pylist())
+        counts = counts.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+        return counts.filter((pc.field("n") >= min_count) | (pc.field("phrase") == ""))
 
     blocks = docs.mapInArrow(summarise, "range long, shard long, occurrences long, block binary")
     kept = blocks.groupBy("range").applyInArrow(keep, "shard long, block binary")
-    counts = docs.groupBy("shard").cogroup(kept.groupBy("shard")).applyInArrow(count, "lang string, phrase string, n long")
-    counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+    counts = docs.groupBy("shard").cogroup(kept.groupBy("shard")).applyInArrow(count, "range long, block binary")
+    counts = counts.groupBy("range").applyInArrow(add_up, "lang string, phrase string, n long")
     return write_and_reload(spark, counts, new_output_dir(spark, "phrase_counts"))
 
 
