@@ -18,7 +18,7 @@ from wholesail.operators import promotions as P
 from wholesail.plans import cart_jobs, maintenance_jobs, promotion_jobs
 from wholesail.sources import load_jobs, schemas
 from wholesail.sources.tables import Tables
-from wholesail.sources.versions import merge_versions, store_version
+from wholesail.sources.versions import LONGEST_CHAIN, merge_versions, store_version
 from wholesail.streaming import streams as S
 
 T0 = dt.datetime(2026, 3, 1, 8)
@@ -65,6 +65,36 @@ def test_only_changed_carts_are_stored(spark, sf001):
     assert store_version(before, "test", added={"prices": rows}).prices.count() == before.prices.count() + 3
 
 
+def test_a_long_chain_of_versions_is_merged(spark, sf0001):
+    t = before = Tables(spark, sf0001)
+    first = before.carts.orderBy("cart_id").limit(1)
+    for number in range(20):
+        changed = first.withColumn("store", F.lit(f"S{number}"))
+        t = store_version(t, "chain", added={"prices": before.prices.limit(1)}, replaced={"carts": (first.select("cart_id"), changed)})
+        assert t.length() <= LONGEST_CHAIN and t.added("carts").count() == 1
+    assert t.first().location == sf0001
+    assert t.prices.count() == before.prices.count() + 20 and t.carts.count() == before.carts.count()
+    assert t.carts.join(first, "cart_id", "left_semi").first().store == "S19"
+
+
+def test_rows_are_inserted_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    product = t.products.where("portfolio_ids is null").first()
+    promotion = t.promotions.first()
+    prices = t.prices.limit(3).withColumn("price_list", F.lit("NEW"))
+    members = spark.createDataFrame([(product.company, product.sku, 77), (product.company, product.sku, 77), ("C01", "no such", 77)],
+                                    "company string, sku string, portfolio_id long")
+    promoted = spark.createDataFrame([(promotion.promo_id, " NEWSKU "), (promotion.promo_id, promotion.skus[0]), (promotion.promo_id, None)],
+                                     "promo_id long, sku string")
+    found, after = maintenance_jobs.insert_absent(t, prices, members, promoted)
+    assert sorted((r.kind, r.added_to) for r in found.collect()) == [
+        ("portfolio", "77"), *[("price", "NEW")] * 3, ("promotion", str(promotion.promo_id))]
+    assert after.promotions.where(F.array_contains("skus", "NEWSKU")).count() == 1
+    assert after.products.count() == t.products.count()
+    again, _ = maintenance_jobs.insert_absent(after, prices, members, promoted)
+    assert again.count() == 0
+
+
 def test_conformed_copies_can_be_opened(spark, tmp_path, sf0001):
     load_jobs.load_tables(spark, sf0001, str(tmp_path))
     copy, raw = Tables(spark, f"{tmp_path}/conformed"), Tables(spark, sf0001)

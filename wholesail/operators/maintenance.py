@@ -115,6 +115,25 @@ def insert_missing(target: DataFrame, rows: DataFrame, keys: list[str]) -> dict[
     return {"inserted": fresh, "table": target.unionByName(fresh.select(*target.columns))}
 
 
+def insert_members(target: DataFrame, rows: DataFrame, keys: list[str], lists: str) -> dict[str, DataFrame]:
+    """Insert-if-absent into the list column ``lists`` of the rows that ``keys`` name.
+
+    ``rows`` has the keys and ``member``. Text members are compared trimmed, a
+    null list is empty, and rows that name nothing in ``target`` are passed over.
+    Returns the ``inserted`` members and the ``changed`` rows of the table.
+    """
+    def plain(member):
+        return code(member) if target.schema[lists].dataType.elementType.simpleString() == "string" else member
+
+    have = target.select(*keys, F.explode(lists).alias("member")).withColumn("member", plain(F.col("member")))
+    asked = rows.select(*keys, plain(F.col("member")).alias("member")).where("member is not null").distinct()
+    fresh = asked.join(target, keys, "left_semi").join(have, [*keys, "member"], "left_anti")
+    more = fresh.groupBy(*keys).agg(F.array_sort(F.collect_list("member")).alias("more"))
+    none = F.array().cast(target.schema[lists].dataType)
+    changed = target.join(more, keys).withColumn(lists, F.concat(F.coalesce(lists, none), "more"))
+    return {"inserted": fresh, "changed": changed.select(*target.columns)}
+
+
 def ensure_promotion_targets(promotions: DataFrame, company: str, node_id: int, target_type: int) -> dict[str, DataFrame]:
     """Makes every open promotion's first assignment target ``(node_id, target_type)``.
 

@@ -136,6 +136,29 @@ def unlock_promoted_products(spark: SparkSession, location: str) -> DataFrame:
     return unlock_promoted(Tables(spark, location))[0]
 
 
+def insert_absent(t: Tables, prices: DataFrame, members: DataFrame, promoted: DataFrame) -> tuple[DataFrame, Tables]:
+    """Inserts explicit rows where they are absent: what was inserted, and the next version of the tables.
+
+    ``prices`` has complete price rows, ``members`` products for a portfolio
+    (company, sku, portfolio_id) and ``promoted`` SKUs for a promotion (promo_id,
+    sku). The first result has one row per insertion: the kind, the SKU and what
+    it was added to.
+    """
+    priced = M.insert_missing(t.prices, prices, ["company", "price_list", "sku", "unit_id"])["inserted"]
+    carried = M.insert_members(t.products, members.withColumnRenamed("portfolio_id", "member"), ["company", "sku"], "portfolio_ids")
+    listed = M.insert_members(t.promotions, promoted.withColumnRenamed("sku", "member"), ["promo_id"], "skus")
+
+    def report(rows: DataFrame, kind: str, sku: str, to: str) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), F.col(sku).alias("sku"), F.col(to).cast("string").alias("added_to"))
+
+    found = report(priced, "price", "sku", "price_list").unionByName(report(carried["inserted"], "portfolio", "sku", "member")).unionByName(
+        report(listed["inserted"], "promotion", "member", "promo_id"))
+    found = write_and_reload(t.spark, found, new_output_dir(t.spark, "inserted_rows"))
+    return found, store_version(t, "insert_absent", added={"prices": priced}, replaced={
+        "products": (carried["changed"].select("company", "sku"), carried["changed"]),
+        "promotions": (listed["changed"].select("promo_id"), listed["changed"])})
+
+
 # Reference SQL (DuckDB) used to check the jobs above.
 FIND_ORPHAN_LINES_SQL = """
 WITH a AS (SELECT cart_id, company FROM carts WHERE upper(trim(status)) = 'ACTIVE'),

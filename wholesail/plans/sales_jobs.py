@@ -7,14 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wholesail.functions.codes import code, not_voided, status_in, wall_clock
+from wholesail.functions.codes import code, is_yes, not_voided, status_in, wall_clock
 from wholesail.functions.joins import join_null_safe
 from wholesail.functions.money import SUM
+from wholesail.operators.catalog import stock_on_hand
 from wholesail.plans.cart_jobs import change_statuses
+from wholesail.plans.catalog_jobs import STOCK_ON_HAND_SQL
 from wholesail.plans.promotion_jobs import reprice_active_carts
 from wholesail.sources.tables import Tables
 
 FORECAST_MONTH = dt.date(2026, 6, 1)
+TODAY = dt.date(2026, 6, 30)
 
 
 def export_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -94,7 +97,70 @@ def forecast_demand(spark: SparkSession, location: str, month: dt.date = FORECAS
         "company", "sku", F.greatest(F.lit(0.0), level).alias("forecast"), "actual", recent.alias("recent_mean"))
 
 
+def allocate_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Stock given to the lines of completed orders, oldest order first, and what each line misses.
+
+    Open carts reserve nothing. A line gets what is left of its product in its
+    store, if need be only a part; negative or unknown stock counts as none.
+    """
+    t = Tables(spark, location)
+    orders = t.carts.where(status_in("status", "COMPLETED")).select("cart_id", "company", code("store").alias("store"), F.col("created_at").alias("ordered_at"))
+    lines = t.unique_cart_lines().where("qty > 0").select("cart_id", "line_id", code("sku").alias("sku"), "qty").join(orders, "cart_id")
+    stock = stock_on_hand(t.unique_products()).select("company", "store", "sku", "on_hand")
+    earlier = (Window.partitionBy("company", "store", "sku").orderBy("ordered_at", "cart_id", "line_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    zero = F.lit(0).cast(SUM)
+    given_before = F.coalesce(F.sum("qty").over(earlier), zero)
+    left = F.greatest(zero, F.greatest(zero, F.coalesce("on_hand", zero)) - given_before)
+    allocated = F.least(F.col("qty").cast(SUM), left).cast(SUM)
+    return (lines.join(stock, ["company", "store", "sku"], "left").withColumn("allocated", allocated)
+            .select("cart_id", "line_id", "company", "store", "sku", "qty", "allocated", (F.col("qty") - F.col("allocated")).cast(SUM).alias("missing")))
+
+
+def overdue_customers(spark: SparkSession, location: str, today: dt.date = TODAY) -> DataFrame:
+    """Active customers whose last purchase is longer ago than the median time between their purchases.
+
+    Purchases of one day count as one; customers with fewer than three purchase
+    days have no usual time yet. Each has the first phone number on file.
+    """
+    t = Tables(spark, location)
+    day = F.to_date("invoiced_at")
+    days = t.invoices.where(not_voided("status")).select("company", "customer_id", day.alias("day")).where(F.col("day") <= F.lit(today)).distinct()
+    customers = t.unique_customers().where(is_yes("active")).select("company", "customer_id", F.coalesce("phone1", "phone2", "phone3").alias("phone"))
+    before = F.lag("day").over(Window.partitionBy("company", "customer_id").orderBy("day"))
+    usual = (days.join(customers.drop("phone"), ["company", "customer_id"]).withColumn("gap", F.date_diff("day", before)).groupBy("company", "customer_id")
+             .agg(F.count("*").alias("purchase_days"), F.max("day").alias("last_purchase"), F.median("gap").alias("usual_gap")))
+    since = F.date_diff(F.lit(today), "last_purchase")
+    return (usual.withColumn("days_since", since).where("purchase_days >= 3 and days_since > usual_gap").join(customers, ["company", "customer_id"])
+            .select("company", "customer_id", "phone", "purchase_days", "last_purchase", "usual_gap", "days_since"))
+
+
 # Reference SQL (DuckDB) used to check the jobs above.
+ALLOCATE_STOCK_SQL = f"""
+WITH s AS ({STOCK_ON_HAND_SQL}),
+l AS (SELECT DISTINCT ON (cart_id, line_id) cart_id, line_id, trim(sku) AS sku, qty FROM cart_lines WHERE qty > 0),
+o AS (SELECT l.*, c.company, trim(c.store) AS store, greatest(0, coalesce(s.on_hand, 0)) AS stock,
+             coalesce(sum(qty) OVER (PARTITION BY c.company, trim(c.store), l.sku ORDER BY c.created_at, l.cart_id, l.line_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+      FROM l JOIN carts c ON c.cart_id = l.cart_id AND upper(trim(c.status)) = 'COMPLETED'
+      LEFT JOIN s ON s.company = c.company AND s.store = trim(c.store) AND s.sku = l.sku)
+SELECT cart_id, line_id, company, store, sku, qty, least(qty, greatest(0, stock - earlier)) AS allocated,
+       qty - least(qty, greatest(0, stock - earlier)) AS missing
+FROM o
+"""
+
+OVERDUE_CUSTOMERS_SQL = """
+WITH c AS (SELECT DISTINCT ON (company, customer_id) company, customer_id, coalesce(phone1, phone2, phone3) AS phone
+           FROM customers WHERE upper(trim(active)) = 'S'),
+d AS (SELECT DISTINCT company, customer_id, CAST(invoiced_at AS DATE) AS day FROM invoices
+      WHERE upper(trim(status)) <> 'A' AND CAST(invoiced_at AS DATE) <= DATE '2026-06-30'),
+g AS (SELECT *, day - lag(day) OVER (PARTITION BY company, customer_id ORDER BY day) AS gap FROM d)
+SELECT company, customer_id, phone, count(*) AS purchase_days, max(day) AS last_purchase, CAST(median(gap) AS DOUBLE) AS usual_gap,
+       CAST(DATE '2026-06-30' - max(day) AS INTEGER) AS days_since
+FROM g JOIN c USING (company, customer_id) GROUP BY company, customer_id, phone
+HAVING count(*) >= 3 AND DATE '2026-06-30' - max(day) > median(gap)
+"""
+
 BOUGHT_TOGETHER_SQL = """
 WITH h AS (SELECT DISTINCT store, till, invoice_no, company FROM invoices WHERE upper(trim(status)) <> 'A'),
 b AS (SELECT DISTINCT h.company, (l.store, l.till, l.invoice_no) AS inv, trim(l.sku) AS sku

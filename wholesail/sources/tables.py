@@ -121,6 +121,10 @@ class Tables:
         """Names of the tables that this version or one before it changed."""
         return set(self._kinds) | (self._previous.changed() if self._previous else set())
 
+    def length(self) -> int:
+        """How many versions lie on top of the data set that the first one was built on."""
+        return self._previous.length() + 1 if self._previous else 0
+
     def first(self) -> "Tables":
         """The data set that the first version was built on."""
         return self._previous.first() if self._previous else self

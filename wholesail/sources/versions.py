@@ -15,6 +15,8 @@ from wholesail.sources.sinks import write_and_reload, write_snapshot
 from wholesail.sources.tables import Tables
 
 ADDED, REPLACED, WHOLE = "added", "replaced", "whole"
+#: So many versions are read on top of each other; then they are merged before the next one is stored.
+LONGEST_CHAIN = 8
 
 
 def store_version(t: Tables, job: str, added: dict[str, DataFrame] | None = None,
@@ -24,8 +26,10 @@ def store_version(t: Tables, job: str, added: dict[str, DataFrame] | None = None
 
     ``added`` has new rows per table. ``replaced`` has a pair per table: the
     keys (one or more key columns) whose rows are all replaced, and the rows
-    that take their place. ``whole`` has complete tables.
+    that take their place. ``whole`` has complete tables. A long chain of
+    versions is merged first, so that reads stay short.
     """
+    t = merge_versions(t) if t.length() >= LONGEST_CHAIN else t
     folder = f"{new_output_dir(t.spark, job)}/version"
     kinds = {}
     for name, rows in (added or {}).items():
