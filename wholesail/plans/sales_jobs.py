@@ -1,19 +1,22 @@
-"""Jobs on orders and sales history: the hand-over to billing, what sells together, and next month's demand."""
+"""Jobs on orders and sales history: the hand-over to billing, what sells together, next month's demand, and what
+promotions bring."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wholesail.functions.codes import code, is_yes, not_voided, status_in, wall_clock
+from wholesail.functions.codes import code, is_yes, not_voided, status_in, ucode, wall_clock
 from wholesail.functions.joins import join_null_safe
 from wholesail.functions.money import SUM
 from wholesail.operators.catalog import stock_on_hand
 from wholesail.plans.cart_jobs import change_statuses
 from wholesail.plans.catalog_jobs import STOCK_ON_HAND_SQL
 from wholesail.plans.promotion_jobs import reprice_active_carts
+from wholesail.session import new_output_dir
+from wholesail.sources.sinks import write_and_reload
 from wholesail.sources.tables import Tables
 
 FORECAST_MONTH = dt.date(2026, 6, 1)
@@ -43,8 +46,9 @@ INVOICE = ["store", "till", "invoice_no"]
 
 
 def _sales(t: Tables) -> DataFrame:
-    """Lines of invoices, neither of them voided, with company and time; copies of headers count once."""
-    heads = t.invoices.where(not_voided("status")).dropDuplicates(INVOICE).select(*INVOICE, "company", "invoiced_at")
+    """Lines of invoices, neither of them voided, with company, customer and time; copies of headers count once."""
+    heads = t.invoices.where(not_voided("status")).dropDuplicates(INVOICE).select(
+        *INVOICE, "company", "customer_id", "invoiced_at")
     return t.invoice_lines.where(not_voided("status")).withColumn("sku", code("sku")).drop("status").join(heads, INVOICE)
 
 
@@ -135,7 +139,84 @@ def overdue_customers(spark: SparkSession, location: str, today: dt.date = TODAY
             .select("company", "customer_id", "phone", "purchase_days", "last_purchase", "usual_gap", "days_since"))
 
 
+def promotion_lift(spark: SparkSession, location: str, today: dt.date = TODAY) -> DataFrame:
+    """Per promotion and product, its share of sales while the promotion ran against that of as many days before.
+
+    Only sales that the promotion could reach count: those of its company and,
+    if it names them, of its customer and territory. Sales are first added up
+    per day, product and territory, so promotions meet a table that does not
+    grow with the number of invoices. Customers named by a promotion keep rows
+    of their own.
+    """
+    t = Tables(spark, location)
+    last = F.least(F.coalesce("end_date", F.lit(today)), F.lit(today))
+    ran = t.promotions.select(
+        "promo_id", "company", code("customer_id").alias("for_customer"), ucode("territory").alias("for_territory"),
+        "skus", "start_date", (F.date_diff(last, "start_date") + 1).cast("int").alias("days")).where("days > 0")
+    named = ran.where("for_customer is not null").select("company", F.col("for_customer").alias("customer")).distinct()
+    homes = t.unique_customers().groupBy("company", code("customer_id").alias("customer")).agg(
+        F.max(ucode("territory")).alias("territory"))
+    sold = _sales(t).dropDuplicates([*INVOICE, "line_no"]).groupBy(
+        "company", code("customer_id").alias("customer"), F.to_date("invoiced_at").alias("day"), "sku").agg(
+        F.sum("qty").alias("qty"))
+    daily = (sold.join(homes, ["company", "customer"], "left")
+             .join(named.withColumn("named", F.col("customer")), ["company", "customer"], "left")
+             .groupBy("company", "named", "territory", "day", "sku").agg(F.sum("qty").alias("qty")))
+    daily = write_and_reload(spark, daily, new_output_dir(spark, "daily_sales"))
+
+    scope = ["company", "for_customer", "for_territory", "start_date", "days"]
+    since = F.date_diff("day", "start_date")
+    in_scope = ((F.col("for_customer").isNull() | (F.col("for_customer") == F.col("named")))
+                & (F.col("for_territory").isNull() | (F.col("for_territory") == F.col("territory")))
+                & (since >= -F.col("days")) & (since < F.col("days")))
+
+    def units(prefix: str) -> list[Column]:
+        return [F.sum(F.when(period, F.col("qty"))).alias(f"{prefix}_{name}")
+                for name, period in (("before", since < 0), ("during", since >= 0))]
+
+    # Promotions of the same days and customers share these sums.
+    everything = (ran.select(*scope).distinct().join(daily.groupBy("company", "named", "territory", "day").agg(
+        F.sum("qty").alias("qty")), "company").where(in_scope).groupBy(*scope).agg(*units("all")))
+    skus = F.array_distinct(F.transform("skus", lambda sku: F.trim(sku)))
+    products = ran.select("promo_id", *scope, F.explode(skus).alias("sku")).where("sku is not null")
+    own = products.join(daily, ["company", "sku"]).where(in_scope).groupBy("promo_id", "sku").agg(*units("units"))
+    sums = ["units_before", "units_during", "all_before", "all_during"]
+    found = join_null_safe(products.join(own, ["promo_id", "sku"], "left"), everything, scope, "left").select(
+        "promo_id", "sku", "days", *[F.coalesce(c, F.lit(0)).cast(SUM).alias(c) for c in sums])
+    before, during, all_before, all_during = (F.col(c).cast("double") for c in sums)
+    return found.withColumn("lift", F.when((before > 0) & (all_before > 0) & (all_during > 0),
+                                           (during / all_during) / (before / all_before)))
+
+
 # Reference SQL (DuckDB) used to check the jobs above.
+PROMOTION_LIFT_SQL = """
+WITH h AS (SELECT DISTINCT ON (store, till, invoice_no) * FROM invoices WHERE upper(trim(status)) <> 'A'),
+l AS (SELECT DISTINCT ON (store, till, invoice_no, line_no) * FROM invoice_lines WHERE upper(trim(status)) <> 'A'),
+c AS (SELECT DISTINCT ON (company, trim(customer_id)) company, trim(customer_id) AS customer, upper(trim(territory)) AS territory
+      FROM customers),
+s AS (SELECT h.company, trim(h.customer_id) AS customer, c.territory, CAST(h.invoiced_at AS DATE) AS day, trim(l.sku) AS sku,
+             sum(l.qty) AS qty
+      FROM l JOIN h USING (store, till, invoice_no)
+      LEFT JOIN c ON c.company = h.company AND c.customer = trim(h.customer_id) GROUP BY ALL),
+p AS (SELECT *, CAST(least(coalesce(end_date, DATE '2026-06-30'), DATE '2026-06-30') - start_date + 1 AS INTEGER) AS days
+      FROM promotions),
+k AS (SELECT DISTINCT promo_id, trim(unnest(skus)) AS sku FROM p WHERE days > 0),
+r AS (SELECT p.promo_id, s.sku, s.qty, s.day >= p.start_date AS during
+      FROM p JOIN s ON s.company = p.company AND s.day >= p.start_date - days AND s.day < p.start_date + days
+       AND (p.customer_id IS NULL OR trim(p.customer_id) = s.customer)
+       AND (p.territory IS NULL OR upper(trim(p.territory)) = s.territory)),
+a AS (SELECT promo_id, sum(qty) FILTER (NOT during) AS b, sum(qty) FILTER (during) AS d FROM r GROUP BY ALL),
+u AS (SELECT promo_id, sku, sum(qty) FILTER (NOT during) AS b, sum(qty) FILTER (during) AS d FROM r GROUP BY ALL),
+f AS (SELECT k.promo_id, k.sku, p.days, coalesce(u.b, 0) AS units_before, coalesce(u.d, 0) AS units_during,
+             coalesce(a.b, 0) AS all_before, coalesce(a.d, 0) AS all_during
+      FROM k JOIN p USING (promo_id) LEFT JOIN a USING (promo_id) LEFT JOIN u ON u.promo_id = k.promo_id AND u.sku = k.sku
+      WHERE k.sku IS NOT NULL)
+SELECT *, CASE WHEN units_before > 0 AND all_before > 0 AND all_during > 0
+               THEN (CAST(units_during AS DOUBLE) / CAST(all_during AS DOUBLE))
+                    / (CAST(units_before AS DOUBLE) / CAST(all_before AS DOUBLE)) END AS lift
+FROM f
+"""
+
 ALLOCATE_STOCK_SQL = f"""
 WITH s AS ({STOCK_ON_HAND_SQL}),
 l AS (SELECT DISTINCT ON (cart_id, line_id) cart_id, line_id, trim(sku) AS sku, qty FROM cart_lines WHERE qty > 0),
