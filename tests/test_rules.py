@@ -125,3 +125,26 @@ def test_paging_rules(spark):
     assert pick(13, "page") == (1,) and pick(14, "page") == (1,)
     assert pick(15, "page", "match_kind") == (2, "similar")
     assert pick(16, "page") == (1,)
+
+
+def test_customers_who_get_the_same_promotions_are_worked_out_once(spark):
+    nodes = [node(1), node(2, 1), node(50, kind="segment")]
+    same = [customer(f"{n:010}", geo=2, seg=50, territory=" t1" if n % 2 else "T1") for n in range(1, 21)]
+    cust = [*same, customer("0000000030", geo=1), customer("0000000031", active="N", geo=1), customer("0000000032", active=None, geo=2),
+            customer("0000000033", geo=None), customer("0000000001", company="C02", geo=2)]
+    promos = [promo(1, ["A"], [], [], territory="T1"), promo(2, ["A"], [], [], assignments=[(20, 1, [(1, 7), (50, 13)])]),
+              promo(3, ["A"], [], [], customer_id="0000000007"), promo(4, ["A"], [], [], customer_id="0000000031"), promo(5, ["A"], [], [])]
+    t = tables(spark, customers=cust, hierarchy_nodes=nodes, promotions=promos)
+    closure = P.hierarchy_ancestors(t.hierarchy_nodes)
+    for rule in (P.eligible_promotions, P.displayable_promotions):
+        asked = []
+
+        def counted(some):
+            asked.append(some.count())
+            return rule(some, t.promotions, closure, AS_OF)
+
+        shared = P.by_audience(t.customers, t.promotions, counted)
+        keys = ("company", "customer_id", "promo_id")
+        assert keyset(shared, *keys) == keyset(rule(t.customers, t.promotions, closure, AS_OF), *keys)
+        # The twenty alike (one of them named by a promotion), and those that differ from them.
+        assert asked == [7]

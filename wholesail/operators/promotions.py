@@ -11,11 +11,13 @@ struct, which Spark aggregates map-side before any shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.functions.codes import code, is_yes, status_in, ucode
+from wholesail.functions.joins import join_null_safe
 from wholesail.functions.money import MONEY, SUM, percent_of
 
 MAX_DEPTH = 10
@@ -205,6 +207,30 @@ def displayable_promotions(customers: DataFrame, promotions: DataFrame, closure:
     return hits.unionByName(_named(customers, headers, False)).dropDuplicates()
 
 
+def by_audience(customers: DataFrame, promotions: DataFrame, rule: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``rule`` for all ``customers``, worked out once for those who get the same promotions.
+
+    What a customer gets depends on company, active flag, hierarchy nodes and
+    territory, and on the promotions that name the customer. ``rule`` is given
+    one customer per combination of these, so its joins do not grow with the
+    number of customers; the others get copies of that customer's rows.
+    ``customers`` has one row per company and customer_id, and so do the rows
+    given to ``rule``, whose result keeps both columns.
+    """
+    shared = ["company", "active", "geo_node", "segment_node", "territory", "named"]
+    named = (promotions.where("customer_id is not null").select("company", code("customer_id").alias("customer_key"))
+             .distinct().withColumn("named", F.col("customer_key")))
+    active = is_yes("active")
+    members = customers.withColumn("customer_key", code("customer_id")).join(named, ["company", "customer_key"], "left").select(
+        "company", "customer_id", F.when(active, F.lit("S")).alias("active"), F.when(active, F.col("geo_node")).alias("geo_node"),
+        F.when(active, F.col("segment_node")).alias("segment_node"), ucode("territory").alias("territory"), "named")
+    audiences = members.groupBy(*shared).agg(F.min("customer_id").alias("first_member"))
+    found = rule(audiences.withColumnRenamed("first_member", "customer_id").drop("named"))
+    placed = join_null_safe(members, audiences, shared).select("company", "customer_id", "first_member")
+    return (found.withColumnRenamed("customer_id", "first_member").join(placed, ["company", "first_member"])
+            .select(*found.columns))
+
+
 # --------------------------------------------------------------------------- pricing
 
 def sale_lines(carts: DataFrame, cart_lines: DataFrame, active_only: bool = True) -> DataFrame:

@@ -26,11 +26,13 @@ def hierarchy_ancestors(spark: SparkSession, location: str) -> DataFrame:
 
 
 def eligible_for(t: Tables, customers: DataFrame, as_of=REFERENCE_DATE) -> DataFrame:
-    return P.eligible_promotions(customers, t.promotions, t.closure(), as_of)
+    return P.by_audience(customers, t.promotions,
+                         lambda some: P.eligible_promotions(some, t.promotions, t.closure(), as_of))
 
 
 def displayable_for(t: Tables, customers: DataFrame, as_of=REFERENCE_DATE) -> DataFrame:
-    return P.displayable_promotions(customers, t.promotions, t.closure(), as_of)
+    return P.by_audience(customers, t.promotions,
+                         lambda some: P.displayable_promotions(some, t.promotions, t.closure(), as_of))
 
 
 def eligible_promotions(spark: SparkSession, location: str) -> DataFrame:
