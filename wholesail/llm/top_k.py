@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from wholesail.llm.vectors import matrix
 
-#: Candidates of a block, and candidates and queries that meet in one task.
-BLOCK, SHARD = 32, 4096
+#: Candidates of a block, and queries whose bounds are worked out at once.
+BLOCK, SLICE = 32, 1024
+#: Vector components of the candidates, and of the queries, that meet in one task (8 MB each).
+SHARD = 1 << 20
 
 
 class Blocks:
@@ -62,11 +64,12 @@ def search_top_k(candidates: DataFrame, queries: DataFrame, k: int = 20) -> Data
     fewer candidates has fewer rows. Rows without an id or vector take no part.
 
     Candidates and queries are cut into shards that meet pairwise, so no task
-    holds more than one shard of each.
+    holds more than one shard of each. Every row is copied once per shard of the
+    other table; wide vectors have fewer rows in a shard.
     """
     width, count = candidates.agg(F.max(F.size("vector")), F.count("*")).first()
     asked = queries.count()
-    shards, parts = (max(1, -(-n // SHARD)) for n in (count, asked))
+    shards, parts = (max(1, -(-n * (width or 1) // SHARD)) for n in (count, asked))
     own = F.pmod(F.xxhash64("id"), F.lit(shards))
     every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     right = candidates.where("id is not null and vector is not null").select(
@@ -80,9 +83,12 @@ def search_top_k(candidates: DataFrame, queries: DataFrame, k: int = 20) -> Data
         if asking.num_rows and held.num_rows:
             blocks = Blocks(held["id"].to_numpy(), matrix(held["vector"], width))
             rows = matrix(asking["vector"], width)
-            for query_id, query, bounds in zip(asking["id"].to_pylist(), rows, blocks.bounds(rows), strict=True):
-                ids, scores = blocks.best(query_id, query, bounds, k)
-                found.append((np.full(len(ids), query_id), ids, scores.astype(np.int64)))
+            query_ids = asking["id"].to_numpy()
+            for start in range(0, len(rows), SLICE):
+                some = slice(start, start + SLICE)
+                for query_id, query, bounds in zip(query_ids[some], rows[some], blocks.bounds(rows[some]), strict=True):
+                    ids, scores = blocks.best(query_id, query, bounds, k)
+                    found.append((np.full(len(ids), query_id), ids, scores.astype(np.int64)))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "id", "score"), columns, strict=True)))
 
