@@ -5,12 +5,14 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from builders import customer, node, product, promo, tables
+from builders import TS, customer, node, product, promo, tables
 from wholesail.functions.text import code_agreement, phonetic_code
 from wholesail.operators import catalog as K
+from wholesail.operators import customers as C
 from wholesail.operators import labels as L
 from wholesail.operators import promotions as P
 from wholesail.operators import search as Q
+from wholesail.sources import schemas
 
 AS_OF = "2026-06-30"
 
@@ -148,3 +150,22 @@ def test_customers_who_get_the_same_promotions_are_worked_out_once(spark):
         assert keyset(shared, *keys) == keyset(rule(t.customers, t.promotions, closure, AS_OF), *keys)
         # The twenty alike (one of them named by a promotion), and those that differ from them.
         assert asked == [7]
+
+
+def test_favourites_are_ranked_without_descriptions(spark):
+    invoice = {"company": "C01", "customer_id": "0000000001", "store": "S01", "invoice_no": 7, "invoiced_at": TS, "status": "N"}
+    sold = {"store": "S01", "till": "1", "invoice_no": 7, "price": D("2"), "status": "N"}
+
+    def rows(name, *values):
+        return [tuple(v.get(c) for c in schemas.RAW_TABLES[name].fieldNames()) for v in values]
+
+    t = tables(spark, customers=[customer("0000000001"), customer("0000000002")], products=[product("A")],
+               invoices=rows("invoices", invoice | {"till": "1"}, invoice | {"till": "2"}, invoice | {"till": "3", "invoice_no": 8, "customer_id": "0000000002"}),
+               invoice_lines=rows("invoice_lines", sold | {"line_no": 1, "sku": "X", "qty": D("3"), "description": "old name"},
+                                  sold | {"line_no": 2, "sku": "X", "qty": D("3"), "description": "own name"},
+                                  sold | {"line_no": 3, "sku": "A", "qty": D("5"), "description": "printed"},
+                                  sold | {"line_no": 1, "invoice_no": 8, "sku": "X", "qty": D("1"), "description": "some other name"}))
+    stored = {}
+    found = C.favourite_product(t.customers, t.invoices, t.invoice_lines, t.products, lambda name, df: stored.setdefault(name, df))
+    assert keyset(found, "customer_id", "sku", "name", "price", "total_qty") == [("0000000001", "X", "own name", D("2"), D("12")), ("0000000002", "X", "some other name", D("2"), D("1"))]
+    assert "description" not in stored["favourites"].columns
