@@ -5,13 +5,14 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from builders import TS, customer, node, product, promo, tables
+from builders import TS, cart, customer, line, node, product, promo, tables
 from wholesail.functions.text import code_agreement, phonetic_code
 from wholesail.operators import catalog as K
 from wholesail.operators import customers as C
 from wholesail.operators import labels as L
 from wholesail.operators import promotions as P
 from wholesail.operators import search as Q
+from wholesail.plans.promotion_jobs import pricing_inputs
 from wholesail.sources import schemas
 
 AS_OF = "2026-06-30"
@@ -152,6 +153,28 @@ def test_customers_who_get_the_same_promotions_are_worked_out_once(spark):
         assert asked == [7]
 
 
+def test_eligibility_of_named_pairs_is_that_of_all_pairs(spark):
+    cust = [customer("0000000001", seg=50), customer("0000000002", territory="T1"), customer("0000000003", active="N")]
+    promos = [promo(1, ["A"], [], []), promo(2, ["A"], [], [], assignments=[(20, 1, [(1, 7), (50, 13)])]),
+              promo(3, ["A"], [], [], territory="t1"), promo(4, ["A"], [], [], customer_id="0000000003"),
+              promo(5, ["A"], [], [], customer_id="0000000001")]
+    t = tables(spark, customers=cust, hierarchy_nodes=[node(1), node(50)], promotions=promos)
+    closure = P.hierarchy_ancestors(t.hierarchy_nodes)
+    every = keyset(P.eligible_promotions(t.customers, t.promotions, closure, AS_OF), "customer_id", "promo_id")
+    pairs = [("C01", c[0], p) for c in cust for p in range(1, 5) if (int(c[0]) + p) % 2 == 0]
+    only = spark.createDataFrame(pairs, "company string, customer_id string, promo_id long")
+    some = keyset(P.eligible_promotions(t.customers, t.promotions, closure, AS_OF, only), "customer_id", "promo_id")
+    assert some and some == [x for x in every if ("C01", *x) in pairs]
+
+
+def test_pricing_judges_only_promotions_that_lines_could_use(spark):
+    t = tables(spark, customers=[customer("0000000001")], hierarchy_nodes=[node(1)], carts=[cart("K1")],
+               cart_lines=[line("K1", 1, " A", 1)], promotions=[promo(1, ["A"], [], []), promo(2, ["B"], [], []), promo(3, ["C"], [], [])])
+    chosen = spark.createDataFrame([("K1", "A", 3)], "cart_id string, sku string, promo_id long")
+    assert keyset(pricing_inputs(t)[2], "customer_id", "promo_id") == [("0000000001", 1)]
+    assert keyset(pricing_inputs(t, chosen=chosen)[2], "customer_id", "promo_id") == [("0000000001", 1), ("0000000001", 3)]
+
+
 def test_favourites_are_ranked_without_descriptions(spark):
     invoice = {"company": "C01", "customer_id": "0000000001", "store": "S01", "invoice_no": 7, "invoiced_at": TS, "status": "N"}
     sold = {"store": "S01", "till": "1", "invoice_no": 7, "price": D("2"), "status": "N"}

@@ -16,7 +16,7 @@ from wholesail.functions.codes import code, status_in, ucode, wall_clock
 from wholesail.operators import carts as T
 from wholesail.operators import catalog as K
 from wholesail.operators import promotions as P
-from wholesail.plans.promotion_jobs import eligible_for, reprice_active_carts, store_repricing, storing
+from wholesail.plans.promotion_jobs import eligible_for_lines, reprice_active_carts, store_repricing, storing
 from wholesail.session import new_output_dir
 from wholesail.sources.sinks import write_and_reload
 from wholesail.sources.tables import Tables
@@ -108,8 +108,8 @@ def reprice_touched(t: Tables, lines: DataFrame, touched: DataFrame, job: str,
     carts = t.carts.join(touched, "cart_id", "left_semi")
     owners = carts.where(status_in("status", "ACTIVE")).select("company", "customer_id")
     cust = t.unique_customers().join(owners, ["company", "customer_id"], "left_semi")
-    elig = eligible_for(t, cust)
     lines = lines.join(touched, "cart_id", "left_semi")
+    elig = eligible_for_lines(t, cust, P.sale_lines(carts, lines), chosen)
     result = P.reprice(carts, lines, t.promotions, elig, chosen, storing(t, f"{job}_rules"), wall_clock(CLOCK))
     return store_repricing(t, touched, lines, result, job)
 
@@ -183,8 +183,9 @@ def _preview(t: Tables, lines: DataFrame) -> DataFrame:
     cust = (t.unique_customers().withColumn("customer_key", code("customer_id"))
             .join(lines.select("company", F.col("customer_id").alias("customer_key")).distinct(),
                   ["company", "customer_key"], "left_semi").drop("customer_key"))
-    elig = eligible_for(t, cust) \
-        .withColumn("customer_id", code("customer_id"))
+    sale = lines.withColumnRenamed("customer_id", "customer_key").join(
+        cust.select("company", "customer_id", code("customer_id").alias("customer_key")), ["company", "customer_key"])
+    elig = eligible_for_lines(t, cust, sale).withColumn("customer_id", code("customer_id"))
     return T.preview_promotions(lines, t.promotions, elig, t.unique_products(),
                                 K.product_images(t.unique_products()))
 
