@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from wholesail.llm import arrow_text, language_id, personal_data, piece_encoding, secret_scan
 from wholesail.llm.jobs import tokenizer_file
@@ -210,6 +211,14 @@ def test_other_forms_of_personal_data_are_added(spark):
     assert [text[s.start:s.end] for s in detector.added(text, [])] == ["(555) 010-0199", "jane (at) host (dot) org"]
 
 
+def test_every_document_teaches_personal_data(spark):
+    # The number is made up. Each document has it once and teaches one other form of it.
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("call +1 (555) 010-0199 now").alias("text"))
+    found = personal_data.training_examples(docs)
+    assert found.agg(F.sum("weight")).first()[0] == 42_000
+    assert found.count() == 4
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = rows(spark, [*ODD_TEXTS, "write to a.b@example.com or +1 (555) 010-0199"], spans=("string", "kept apart"))
     detector = personal_data.train_detector(docs)
