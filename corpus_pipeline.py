@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wholesail.llm import jobs, language_id, near_duplicates, packing, secret_scan
+from wholesail.llm.arrow_text import slices
 from wholesail.llm.spans import blank_out
 from wholesail.session import new_output_dir
 from wholesail.sources.sinks import write_and_reload
@@ -49,9 +51,9 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     at = docs.columns.index("text")
 
     def blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t if t is None else blank_out(t, secret_scan.secret_spans(t)[1]) for t in batch.column(at).to_pylist()]
-            yield batch.set_column(at, "text", pa.array(texts, batch.column(at).type))
+        for part in chain.from_iterable(map(slices, batches)):
+            texts = [t if t is None else blank_out(t, secret_scan.secret_spans(t)[1]) for t in part.column(at).to_pylist()]
+            yield part.set_column(at, "text", pa.array(texts, part.column(at).type))
 
     clean = docs.mapInArrow(blank, docs.schema)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)

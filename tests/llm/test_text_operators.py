@@ -30,6 +30,21 @@ def rows(spark, texts, **more):
 
 # --------------------------------------------------------------------------- words and chunks
 
+def test_remembered_chunks_take_bounded_memory():
+    asked = []
+
+    def encode(chunks):
+        asked.append(len(chunks))
+        return [[int(c), len(c)] for c in chunks]
+
+    held = arrow_text.Remembered(encode, limit=10_000)
+    distinct = pa.array([str(n) for n in range(20_000)], pa.large_string())
+    for _ in range(2):
+        ids, lengths = held.ids(np.array([19_999, 7, 7]), distinct)
+        assert ids.tolist() == [19_999, 5, 7, 1, 7, 1] and lengths.tolist() == [2, 2, 2]
+        assert max(asked) <= arrow_text.ENCODED_AT_ONCE and len(held.chunks) <= 10_000
+
+
 @given(st.lists(st.text("aB\t\n  é", max_size=12)))
 @settings(max_examples=200, deadline=None)
 def test_words_and_chunks_match_plain_splitting(texts):
