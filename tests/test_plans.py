@@ -3,7 +3,9 @@ filters and column pruning reach the Parquet scans."""
 
 import pytest
 
+from wholesail.operators import labels
 from wholesail.plans import catalog_jobs, customer_jobs, promotion_jobs, search_jobs
+from wholesail.sources.tables import Tables
 
 CORE = {
     "customer_catalog": catalog_jobs.customer_catalog,
@@ -34,3 +36,12 @@ def test_history_filter_and_pruning_reach_the_scan(spark, sf0001):
     lines = [s for s in scans if "invoice_lines.parquet" in s][0]
     assert "GreaterThanOrEqual(invoiced_at" in inv
     assert "description" not in lines and "line_no" not in lines
+
+
+@pytest.mark.parametrize("write", [labels.promotion_labels, labels.promotion_labels_compact])
+def test_labels_are_put_together_where_their_customers_are(spark, sf0001, write):
+    t = Tables(spark, sf0001)
+    shown = promotion_jobs.displayable_for(t, t.unique_customers())
+    plan = plan_text(write(shown, t.promotions, t.unique_products()))
+    last_shuffle = next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+    assert "customer_id" in last_shuffle and "sku" not in last_shuffle

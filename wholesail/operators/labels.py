@@ -32,11 +32,6 @@ def _benefit_rows(promotions: DataFrame, products: DataFrame) -> DataFrame:
             .join(names, ["company", "bonus_key"], "left"))
 
 
-def _customer_sku_promos(displayable: DataFrame, promotions: DataFrame) -> DataFrame:
-    return (displayable.select("company", "customer_id", "promo_id")
-            .join(promo_skus(promotions).drop("company"), "promo_id"))
-
-
 def promotion_labels(displayable: DataFrame, promotions: DataFrame, products: DataFrame,
                      only: DataFrame | None = None) -> DataFrame:
     """Multi-line label per (company, customer_id, sku).
@@ -87,12 +82,21 @@ def promotion_labels_compact(displayable: DataFrame, promotions: DataFrame, prod
 def _assemble(displayable: DataFrame, promotions: DataFrame, items: DataFrame, compact: bool,
               only: DataFrame | None = None) -> DataFrame:
     """Label text per (company, customer_id, sku); ``only`` restricts the pairs
-    built (for example to the products shown on result pages)."""
-    rows = _customer_sku_promos(displayable, promotions)
+    built (for example to the products shown on result pages).
+
+    Customers are dealt out while they still have one row per promotion. SKUs
+    and texts, of which there are far more, come from one broadcast row per
+    promotion, so they are put together without being shuffled.
+    """
+    skus = promo_skus(promotions).groupBy("promo_id").agg(F.collect_list(F.struct("sku")).alias("skus"))
+    texts = items.groupBy("promo_id").agg(F.collect_list(F.struct("kind", "pct", "text")).alias("items"))
+    rows = (displayable.select("company", "customer_id", "promo_id").repartition("company", "customer_id")
+            .join(F.broadcast(skus.join(texts, "promo_id")), "promo_id")
+            .select("company", "customer_id", "items", F.inline("skus")))
     if only is not None:
         rows = rows.join(only.select("company", "customer_id", "sku").distinct(),
                          ["company", "customer_id", "sku"], "left_semi")
-    rows = rows.join(items, "promo_id")
+    rows = rows.select("company", "customer_id", "sku", F.inline("items"))
     per = (rows.groupBy("company", "customer_id", "sku")
            .agg(F.array_sort(F.collect_set(F.when(F.col("kind") == "d", F.struct(
                     (-F.col("pct")).alias("neg_pct"), F.col("text").alias("text"))))).alias("d"),
