@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wholesail.llm import arrow_text, language_id, personal_data, piece_encoding, secret_scan
+from wholesail.llm import arrow_text, language_id, packing, personal_data, piece_encoding, secret_scan
 from wholesail.llm.jobs import tokenizer_file
 from wholesail.llm.spans import Span, apart, blank_out
 
@@ -45,6 +46,35 @@ def test_remembered_chunks_take_bounded_memory():
         assert max(asked) <= arrow_text.ENCODED_AT_ONCE and len(held.chunks) <= 10_000
 
 
+def test_frequent_chunks_are_not_forgotten():
+    asked = Counter()
+
+    def encode(chunks):
+        asked.update(chunks)
+        return [[int(c)] for c in chunks]
+
+    held = arrow_text.Remembered(encode, limit=1000)
+    for batch in range(20):
+        numbers = [*range(100), *range(1000 * (batch + 1), 1000 * (batch + 1) + 300)]
+        ids, _ = held.ids(np.arange(400), pa.array([str(n) for n in numbers], pa.large_string()))
+        assert ids.tolist() == numbers
+    assert set(asked.values()) == {1}
+
+
+@lru_cache
+def _byte_tokenizer():
+    return packing.ByteTokenizer(tokenizer_file("byte_bpe_50k.json").decode())
+
+
+@given(st.lists(st.one_of(st.text("aB1 .,'!\n|<>é", max_size=12), st.sampled_from(["it's.", "a<|endoftext|>.b", "x.'s", "3.5,7"]))))
+@settings(max_examples=200, deadline=None)
+def test_texts_cut_at_signs_have_the_ids_of_whole_texts(texts):
+    tokenizer = _byte_tokenizer()
+    ids, firsts = tokenizer.encode(pa.array(texts, pa.string()))
+    whole = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(firsts[:-1], firsts[1:])] == whole
+
+
 @given(st.lists(st.text("aB\t\n  é", max_size=12)))
 @settings(max_examples=200, deadline=None)
 def test_words_and_chunks_match_plain_splitting(texts):
