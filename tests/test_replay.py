@@ -86,6 +86,26 @@ def test_waves_equal_one_command_at_a_time(spark, tmp_path):
     assert results[0][3] < results[1][3]
 
 
+def test_commands_for_old_carts_and_choices_do_not_hold_up_additions(spark, tmp_path):
+    carts = [cart(f"K{n}", "0000000001", status=status, created=TS - dt.timedelta(days=n))
+             for n, status in enumerate(["ENVIADO_WHATSAPP", "ACTIVE", "ACTIVE", "READY"])]
+    lines = [line(f"K{n}", k + 1, sku, 3) for n in range(4) for k, sku in enumerate("AC")]
+    old = {2: ("REMOVE", {"cart_id": "K2", "sku": "A"}), 4: ("SET_STATUS", {"cart_id": "K3", "status": "ACTIVE"}),
+           6: ("REMOVE", {"cart_id": "K3"}),
+           3: ("CHOOSE_PROMO", {"sku": "C", "promo_id": 4}), 7: ("CHOOSE_PROMO", {"sku": "A", "promo_id": 1})}
+    added = {1: "A", 5: "D", 8: "D"}
+    calls = [call(n, *(old[n][:1] if n in old else ("ADD",)), **(old[n][1] if n in old else {"sku": added[n], "qty": D("2"), "unit_price": D("1")}))
+             for n in range(1, 9)]
+    t = shop(spark, tmp_path, calls, carts, lines)
+    found = []
+    for together in (True, False):
+        outcomes, after, waves = replay_log(t, together)
+        found.append((sorted(map(str, outcomes.collect())), sorted(map(str, after.carts.drop("updated_at").collect())),
+                      sorted(map(str, after.cart_lines.drop("created_at", "updated_at").collect())), waves))
+    assert found[0][:3] == found[1][:3]
+    assert found[0][3] <= 3 < found[1][3]
+
+
 def test_stored_carts_are_complete(spark, sf0001):
     for job in (cart_jobs.get_or_create_carts, cart_jobs.add_products):
         job(spark, sf0001)
