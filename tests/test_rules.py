@@ -1,6 +1,8 @@
 """Eligibility, hierarchy, labels, tax and search text rules on hand-built rows."""
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -192,3 +194,31 @@ def test_favourites_are_ranked_without_descriptions(spark):
     found = C.favourite_product(t.customers, t.invoices, t.invoice_lines, t.products, lambda name, df: stored.setdefault(name, df))
     assert keyset(found, "customer_id", "sku", "name", "price", "total_qty") == [("0000000001", "X", "own name", D("2"), D("12")), ("0000000002", "X", "some other name", D("2"), D("1"))]
     assert "description" not in stored["favourites"].columns
+
+
+def test_only_possible_favourites_travel_to_customers(spark):
+    draw = random.Random(3)
+    names = schemas.RAW_TABLES
+    invoices, lines = [], []
+    for till in range(40):  # many tills have an invoice of the same number
+        for number in range(1, 5):
+            head = {"store": "S01", "till": str(till), "invoice_no": number, "status": "N"}
+            invoices.append(head | {"company": "C01", "customer_id": f"{draw.randrange(1, 13):010}", "invoiced_at": TS})
+            for n in range(3):
+                sku, qty = ("WATER", 9) if n == 0 and number != 4 else (f"P{draw.randrange(60)}", draw.choice([-20, -3, 1, 2, 5, 7]))
+                lines.append(head | {"line_no": n, "sku": sku, "qty": D(qty), "price": D(1)})
+    rows = {name: [tuple(v.get(c) for c in names[name].fieldNames()) for v in values]
+            for name, values in (("invoices", invoices), ("invoice_lines", lines))}
+    t = tables(spark, customers=[customer(f"{i:010}") for i in range(1, 13)], products=[product("WATER")], **rows)
+    stored = {}
+    found = C.favourite_product(t.customers, t.invoices, t.invoice_lines, t.products, lambda name, df: stored.setdefault(name, df))
+    totals = {}
+    for head in invoices:
+        sums = totals.setdefault(head["customer_id"], Counter())
+        for x in lines:
+            if x["invoice_no"] == head["invoice_no"]:
+                sums[x["sku"]] += x["qty"]
+    expected = sorted((c, *min(((s, q) for s, q in sums.items()), key=lambda x: (-x[1], x[0]))) for c, sums in totals.items())
+    assert keyset(found, "customer_id", "sku", "total_qty") == expected
+    skus = {r.customer_id: set(r.skus) for r in stored["possible_favourites"].collect()}
+    assert all(sku in skus[c] for c, sku, _ in expected) and sum(map(len, skus.values())) < 60
