@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wholesail.plans import chat_jobs, maintenance_jobs, sales_jobs, search_jobs
+from wholesail.session import partitions_for
 from wholesail.sources.tables import Tables
 
 
@@ -59,3 +60,13 @@ def test_templates_and_questions_of_the_channel(spark, sf001):
     questions = chat_jobs.load_faq(spark, sf001)
     assert questions.where("question like '%,%' and question not like '\"%'").count() == 0
     assert questions.count() < t.faq_lines.count()
+
+
+def test_large_tables_are_shuffled_in_more_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    with partitions_for(spark.range(1000), rows_each=10) as parts:
+        assert parts == 100
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    with partitions_for(spark.range(1000)):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual

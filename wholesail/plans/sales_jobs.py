@@ -15,7 +15,7 @@ from wholesail.operators.catalog import stock_on_hand
 from wholesail.plans.cart_jobs import change_statuses
 from wholesail.plans.catalog_jobs import STOCK_ON_HAND_SQL
 from wholesail.plans.promotion_jobs import reprice_active_carts
-from wholesail.session import new_output_dir
+from wholesail.session import new_output_dir, partitions_for
 from wholesail.sources.sinks import write_and_reload
 from wholesail.sources.tables import Tables
 
@@ -58,10 +58,19 @@ def bought_together(spark: SparkSession, location: str, most: int = 10) -> DataF
     Each invoice gives the pairs of its own products, which are few; pairs are
     counted within each task before they are shuffled.
     """
-    baskets = _sales(Tables(spark, location)).where("qty > 0").select("company", *INVOICE, "sku").distinct()
-    single = baskets.groupBy("company", "sku").agg(F.count("*").alias("invoices"))
-    every = baskets.select("company", *INVOICE).distinct().groupBy("company").agg(F.count("*").alias("every"))
-    pairs = baskets.join(baskets.withColumnRenamed("sku", "other_sku"), ["company", *INVOICE]).where("sku <> other_sku")
+    t = Tables(spark, location)
+    with partitions_for(t.invoice_lines) as parts:
+        return write_and_reload(spark, _bought_together(spark, _sales(t), most, parts), new_output_dir(spark, "bought_together"))
+
+
+def _bought_together(spark: SparkSession, sales: DataFrame, most: int, parts: int) -> DataFrame:
+    baskets = write_and_reload(spark, sales.where("qty > 0").groupBy("company", *INVOICE).agg(F.collect_set("sku").alias("skus")),
+                               new_output_dir(spark, "baskets"))
+    single = baskets.select("company", F.explode("skus").alias("sku")).groupBy("company", "sku").agg(F.count("*").alias("invoices"))
+    every = baskets.groupBy("company").agg(F.count("*").alias("every"))
+    # Stored baskets are small, but a task would count the pairs of far too many.
+    pairs = (baskets.repartition(parts, *INVOICE).select("company", "skus", F.explode("skus").alias("sku"))
+             .select("company", "sku", F.explode("skus").alias("other_sku")).where("sku <> other_sku"))
     counted = pairs.groupBy("company", "sku", "other_sku").agg(F.count("*").alias("together"))
     order = Window.partitionBy("company", "sku").orderBy(F.desc("together"), "other_sku")
     top = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
