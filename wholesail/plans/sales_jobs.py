@@ -171,7 +171,8 @@ def promotion_lift(spark: SparkSession, location: str, today: dt.date = TODAY) -
     daily = (sold.join(homes, ["company", "customer"], "left")
              .join(named.withColumn("named", F.col("customer")), ["company", "customer"], "left")
              .groupBy("company", "named", "territory", "day", "sku").agg(F.sum("qty").alias("qty")))
-    daily = write_and_reload(spark, daily, new_output_dir(spark, "daily_sales"))
+    with partitions_for(t.invoice_lines):
+        daily = write_and_reload(spark, daily, new_output_dir(spark, "daily_sales"))
 
     scope = ["company", "for_customer", "for_territory", "start_date", "days"]
     since = F.date_diff("day", "start_date")
