@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wholesail.functions.codes import flag
-from wholesail.session import new_output_dir
+from wholesail.session import new_output_dir, partitions_for
 from wholesail.sources.schemas import CODE_COLUMNS, FLAG_COLUMNS, RAW_TABLES
 from wholesail.sources.sinks import write_snapshot
 from wholesail.sources.tables import read_table
@@ -42,7 +42,7 @@ def load_tables(spark: SparkSession, location: str, target: str | None = None) -
     target = f"{target or new_output_dir(spark, 'load_tables')}/conformed"
     # Tables are independent: submit their jobs concurrently so small tables
     # do not wait behind large ones (the scheduler shares the executors).
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with partitions_for(read_table(spark, location, "invoice_lines")), ThreadPoolExecutor(max_workers=4) as pool:
         results = list(pool.map(lambda n: load_table(spark, location, n, target), RAW_TABLES))
     counts = [(name, *res) for name, res in zip(RAW_TABLES, results)]
     return spark.createDataFrame(
